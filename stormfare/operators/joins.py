@@ -1,0 +1,22 @@
+"""Joins against lookup-sized tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup that is broadcast to every task. An hourly city-wide weather
+# series holds 8,760 rows a year; a zone lookup a few hundred.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_bounded(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``small`` for broadcast only after checking that it really is small.
+
+    Counts at most ``max_rows + 1`` rows of the lookup side (a cheap job over a
+    small input). Within the bound the join becomes a broadcast hash join and
+    the large side is not shuffled; beyond it the plan is left to Catalyst and
+    adaptive execution, which fall back to a shuffled join.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
