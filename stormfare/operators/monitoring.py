@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormfare.functions.time import iso_instant
@@ -85,14 +85,15 @@ def fare_drift_by_day(trips: DataFrame, value: str = "fare_amount", buckets: int
     """Daily drift of the fare distribution against the whole period as baseline.
 
     The baseline's deciles (``percentile_approx``, one small array) cut fares
-    into ``buckets`` bins; each day's share per bin is compared with the
-    baseline's share by the population stability index (PSI). A day drifts
-    when its PSI exceeds ``threshold`` (0.1 is commonly read as a small shift,
-    0.2 as a material one). Days also report their mean fare next to the
-    baseline mean. Only finite fares are compared.
+    into ``buckets`` bins. Each day's bin counts are gathered by one
+    aggregation (a column per bin), smoothed by half a trip per bin, and
+    compared with the baseline's shares by the population stability index
+    (PSI). A day drifts when its PSI exceeds ``threshold`` (0.1 is commonly
+    read as a small shift, 0.2 as a material one). Days also report their
+    mean fare next to the baseline mean. Only finite fares are compared.
     """
     fares = trips.select("pickup_date", F.col(value).alias("v")).filter(
-        F.col("pickup_date").isNotNull() & F.col("v").isNotNull() & ~F.isnan("v")
+        F.col("pickup_date").isNotNull() & F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") < F.lit(1e15))
     )
     probs = [i / buckets for i in range(1, buckets)]
     edges = fares.select(F.percentile_approx("v", probs, 10000).alias("edges")).scalar()
@@ -101,43 +102,25 @@ def fare_drift_by_day(trips: DataFrame, value: str = "fare_amount", buckets: int
         (F.when(F.col("v") >= F.element_at(edges, i), 1).otherwise(0) for i in range(1, buckets)), F.lit(0)
     )
     binned = fares.withColumn("bin", bin_number)
-    base = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("base_n"))
-    base_total = binned.select(F.count(F.lit(1))).scalar()
-    base_share = base.select("bin", (F.col("base_n") / base_total).alias("base_share"))
-    per_day = binned.groupBy("pickup_date", "bin").agg(F.count(F.lit(1)).alias("n"))
-    day_total = binned.groupBy("pickup_date").agg(
-        F.count(F.lit(1)).alias("trips"), F.avg("v").alias("mean_fare")
-    )
-    eps = F.lit(1e-6)
-
-    def term(share, base_share):
-        a = F.greatest(share, eps)
-        b = F.greatest(base_share, eps)
-        return (a - b) * F.log(a / b)
-
-    # A bin a day never reaches contributes term(0, base); summing that over
-    # all bins once and correcting per present bin avoids pairing every day
-    # with every bin.
-    empty_total = base_share.select(F.sum(term(F.lit(0.0), F.col("base_share")))).scalar()
-    shares = (
-        per_day.join(day_total.select("pickup_date", "trips"), on="pickup_date")
-        .join(broadcast_if_bounded(base_share, buckets + 1), on="bin")
-        .withColumn("share", F.col("n") / F.col("trips"))
-    )
-    psi = shares.groupBy("pickup_date").agg(
-        (F.sum(term(F.col("share"), F.col("base_share")) - term(F.lit(0.0), F.col("base_share"))) + empty_total).alias(
-            "psi"
-        )
+    counts = [F.count_if(F.col("bin") == i).alias(f"n{i}") for i in range(buckets)]
+    smooth = F.lit(0.5)
+
+    def shares(total: Column) -> list[Column]:
+        return [(F.col(f"n{i}") + smooth) / (total + smooth * buckets) for i in range(buckets)]
+
+    base = binned.agg(F.count(F.lit(1)).alias("n"), *counts)
+    base_shares = base.select(F.array(*shares(F.col("n"))).alias("s")).scalar()
+    days = binned.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips"), F.avg("v").alias("mean_fare"), *counts)
+    day_shares = shares(F.col("trips"))
+    psi = sum(
+        ((day_shares[i] - F.element_at(base_shares, i + 1)) * F.log(day_shares[i] / F.element_at(base_shares, i + 1)))
+        for i in range(buckets)
     )
     baseline_mean = fares.select(F.avg("v")).scalar()
-    return (
-        day_total.join(psi, on="pickup_date")
-        .select(
-            "pickup_date",
-            F.col("trips").cast("long"),
-            "mean_fare",
-            baseline_mean.alias("baseline_mean_fare"),
-            "psi",
-            (F.col("psi") > F.lit(threshold)).alias("is_drift"),
-        )
-    )
+    return days.select(
+        "pickup_date",
+        F.col("trips").cast("long"),
+        "mean_fare",
+        baseline_mean.alias("baseline_mean_fare"),
+        psi.alias("psi"),
+    ).withColumn("is_drift", F.col("psi") > F.lit(threshold))

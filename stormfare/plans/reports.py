@@ -9,7 +9,8 @@ from stormfare.operators import marts, monitoring, pricing, quality, reports
 from stormfare.operators.silver import hourly_weather
 from stormfare.plans.inputs import bronze_trips, bronze_weather, silver, trip_topic
 from stormfare.schemas import TRIP_FIELDS
-from stormfare.session import use_utc
+from stormfare.session import new_run_folder, use_utc
+from stormfare.sources.layers import materialize
 from stormfare.sources.records import conform_trip_records
 from stormfare.sources.topics import read_table
 from stormfare.sources.weather_api import attach_borough_weather, dim_weather, flatten_weather
@@ -109,8 +110,15 @@ def message_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_fare_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily fare distribution drift of silver trips against the whole period."""
-    return monitoring.fare_drift_by_day(silver(spark, data_dir))
+    """Daily fare distribution drift of silver trips against the whole period.
+
+    The fares feed several aggregations (cut points, baseline shares, daily
+    shares), so they are stored once and scanned from there.
+    """
+    fares = materialize(
+        silver(spark, data_dir).select("pickup_date", "fare_amount"), new_run_folder(spark, "fare-drift") + "/fares"
+    )
+    return monitoring.fare_drift_by_day(fares)
 
 
 def drain_and_silver_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +133,7 @@ def drain_and_silver_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 declared data tests on silver and the three marts."""
-    s = silver(spark, data_dir)
+    s = materialize(silver(spark, data_dir), new_run_folder(spark, "quality") + "/silver_trips")
     enriched = marts.enriched_trips(marts.stg_trips(s))
     tables = {
         "silver_trips": s,

@@ -122,3 +122,14 @@ def replace_dates(
         if day not in written:
             spark.createDataFrame([], empty_schema).write.mode("overwrite").format(fmt).save(f"{path}/{column}={day}")
     return int(metrics.get("rows") or 0)
+
+
+def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` once to ``path`` and return the stored table.
+
+    Used where one intermediate result feeds several aggregations: each of
+    them then scans the stored files instead of recomputing the lineage, and
+    a lost executor costs a re-read rather than a recomputation.
+    """
+    df.write.mode("overwrite").format(fmt).save(path)
+    return df.sparkSession.read.format(fmt).load(path).select(*df.columns)
