@@ -80,3 +80,29 @@ def test_stream_maintained_silver_equals_batch(spark, folder, small_dir):
     b = batch.select(*cols).withColumn("fare_amount", F.col("fare_amount").cast("string"))
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_zone_hour_counts_match_batch_for_closed_hours(spark, folder, topic):
+    from stormfare.functions.time import iso_instant
+    from stormfare.streaming.jobs import zone_hour_activity
+
+    os.makedirs(f"{folder}/in")
+    pq.write_table(topic, f"{folder}/in/part-1.parquet")
+    run_to_completion(zone_hour_activity(stream_topic(spark, f"{folder}/in"), f"{folder}/out", f"{folder}/cp"))
+    streamed = {(r[0], r[1]): r[2] for r in read_layer(spark, f"{folder}/out").select("pickup_zone_id", "hour_start", "trips").collect()}
+    trips = decode_trips(spark.read.parquet(f"{folder}/in")).withColumn("pickup_ts", iso_instant("pickup_datetime"))
+    plausible = trips.filter(
+        "pickup_ts is not null and pickup_zone_id is not null and pickup_ts <= kafka_ts + interval 1 hour"
+    )
+    batch = {
+        (r[0], r[1]): r[2]
+        for r in plausible.groupBy("pickup_zone_id", F.date_trunc("hour", "pickup_ts").alias("h")).count().collect()
+    }
+    assert streamed, "closed hours are emitted"
+    assert all(batch[key] == n for key, n in streamed.items())
+    newest = max(h for _, h in batch)
+    # Every hour that ended at least the watermark delay before the newest pickup is emitted.
+    import datetime as dt
+
+    closed = {k for k in batch if k[1] + dt.timedelta(hours=1) <= newest - dt.timedelta(hours=6)}
+    assert closed <= set(streamed)
