@@ -48,6 +48,20 @@ def trips_on_date(trips: DataFrame, date: str | dt.date) -> DataFrame:
     return trips.filter(F.col("pickup_date") == F.to_date(F.lit(str(date))))
 
 
+def candidates_for_date(valid: DataFrame, date: str | dt.date) -> DataFrame:
+    """Valid copies of the trips that have at least one valid copy on ``date``.
+
+    A trip can only end up on ``date`` if its latest valid copy lies there,
+    so deduplicating these copies and then keeping ``date`` gives exactly the
+    rows that deduplicating all of bronze would. The semi join lets Spark's
+    runtime bloom filter drop other trips' copies before the shuffle, so a
+    daily rebuild moves about one day of bronze instead of its whole history.
+    NULL trip ids match each other, as they form one group in deduplication.
+    """
+    ids = trips_on_date(valid, date).select(F.col("trip_id").alias("_candidate")).distinct()
+    return valid.join(ids, valid["trip_id"].eqNullSafe(ids["_candidate"]), "left_semi")
+
+
 def hourly_weather(bronze_weather: DataFrame) -> DataFrame:
     """One city-wide reading per hour: the latest fetch of each observation hour.
 
@@ -97,11 +111,11 @@ def silver_trips(
     from the old date. With ``date=None`` every date is kept except a NULL
     pickup date.
     """
-    trips = latest_trips(valid_trips(add_pickup_time(bronze_trips)), by_position)
+    valid = valid_trips(add_pickup_time(bronze_trips))
     if date is None:
-        trips = trips.filter(F.col("pickup_date").isNotNull())
+        trips = latest_trips(valid, by_position).filter(F.col("pickup_date").isNotNull())
     else:
-        trips = trips_on_date(trips, date)
+        trips = trips_on_date(latest_trips(candidates_for_date(valid, date), by_position), date)
     joined = attach_weather(trips, hourly_weather(bronze_weather), max_broadcast_rows)
     return joined.select(*SILVER_TRIP_COLUMNS)
 
