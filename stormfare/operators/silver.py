@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,17 +49,21 @@ def trips_on_date(trips: DataFrame, date: str | dt.date) -> DataFrame:
     return trips.filter(F.col("pickup_date") == F.to_date(F.lit(str(date))))
 
 
-def candidates_for_date(valid: DataFrame, date: str | dt.date) -> DataFrame:
-    """Valid copies of the trips that have at least one valid copy on ``date``.
+def _on_dates(df: DataFrame, dates: Sequence[str | dt.date]) -> DataFrame:
+    return df.filter(F.col("pickup_date").isin([F.to_date(F.lit(str(d))) for d in dates]))
 
-    A trip can only end up on ``date`` if its latest valid copy lies there,
-    so deduplicating these copies and then keeping ``date`` gives exactly the
+
+def candidates_for_dates(valid: DataFrame, dates: Sequence[str | dt.date]) -> DataFrame:
+    """Valid copies of the trips that have at least one valid copy on one of ``dates``.
+
+    A trip can only end up on a date if its latest valid copy lies there, so
+    deduplicating these copies and then keeping ``dates`` gives exactly the
     rows that deduplicating all of bronze would. The semi join lets Spark's
     runtime bloom filter drop other trips' copies before the shuffle, so a
-    daily rebuild moves about one day of bronze instead of its whole history.
+    rebuild of a few dates moves those days of bronze, not its whole history.
     NULL trip ids match each other, as they form one group in deduplication.
     """
-    ids = trips_on_date(valid, date).select(F.col("trip_id").alias("_candidate")).distinct()
+    ids = _on_dates(valid, dates).select(F.col("trip_id").alias("_candidate")).distinct()
     return valid.join(ids, valid["trip_id"].eqNullSafe(ids["_candidate"]), "left_semi")
 
 
@@ -100,7 +105,7 @@ def attach_weather(
 def silver_trips(
     bronze_trips: DataFrame,
     bronze_weather: DataFrame,
-    date: str | dt.date | None = None,
+    date: str | dt.date | Sequence[str | dt.date] | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     by_position: bool = False,
 ) -> DataFrame:
@@ -109,13 +114,14 @@ def silver_trips(
     The order matters: an invalid newer copy of a trip leaves its older valid
     copy standing, and a trip whose latest copy moved to another date is absent
     from the old date. With ``date=None`` every date is kept except a NULL
-    pickup date.
+    pickup date; ``date`` may also be a list of dates.
     """
     valid = valid_trips(add_pickup_time(bronze_trips))
     if date is None:
         trips = latest_trips(valid, by_position).filter(F.col("pickup_date").isNotNull())
     else:
-        trips = trips_on_date(latest_trips(candidates_for_date(valid, date), by_position), date)
+        dates = [date] if isinstance(date, (str, dt.date)) else list(date)
+        trips = _on_dates(latest_trips(candidates_for_dates(valid, dates), by_position), dates)
     joined = attach_weather(trips, hourly_weather(bronze_weather), max_broadcast_rows)
     return joined.select(*SILVER_TRIP_COLUMNS)
 

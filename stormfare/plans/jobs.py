@@ -142,9 +142,7 @@ def repair_dates(
     current = read_silver(spark, silver_path)
     dates = touched_dates(new_rows, current)
     if dates:
-        rebuilt = silver_trips(bronze_trips_df, bronze_weather_df).filter(
-            F.col("pickup_date").isin([F.to_date(F.lit(d)) for d in dates])
-        )
+        rebuilt = silver_trips(bronze_trips_df, bronze_weather_df, date=dates)
         replace_dates(rebuilt, silver_path, "pickup_date", dates)
     return dates
 

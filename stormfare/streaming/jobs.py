@@ -177,8 +177,7 @@ class SilverMaintainer:
         weather = self._table(spark, self.bronze_weather, BRONZE_WEATHER_COLUMNS)
         if weather is None:
             weather = spark.createDataFrame([], _WEATHER_SCHEMA)
-        wanted = F.col("pickup_date").isin([F.to_date(F.lit(d)) for d in dates])
-        rebuilt = silver_trips(trips, weather, by_position=True).filter(wanted)
+        rebuilt = silver_trips(trips, weather, date=dates, by_position=True)
         replace_dates(rebuilt, self.silver, "pickup_date", dates)
 
     def on_trips(self, batch: DataFrame, epoch_id: int) -> None:
