@@ -26,6 +26,8 @@ def reading(hour, rain, wind, ingested):
 
 @pytest.fixture(scope="module")
 def layers(spark):
+    # Made-up trips and readings: two drains, a replaced forecast, a tie on
+    # ingestion time, an invalid newer copy and a trip moved across midnight.
     weather = envelope(
         spark,
         [
