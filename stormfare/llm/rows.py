@@ -7,25 +7,23 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import StructType
 
 
-def parse_schema(ddl: str) -> StructType:
-    return _parse_datatype_string(ddl)
-
-
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], list | dict], ddl: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], list], ddl: str) -> DataFrame:
     """Apply ``function`` to each Arrow batch; it returns the columns named in ``ddl``, in order."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+
+    def column(values: pa.Array | list, kind: pa.DataType) -> pa.Array:
+        if not isinstance(values, pa.Array):
+            return pa.array(values, kind)
+        return values if values.type == kind else values.cast(kind)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = to_arrow_schema(parse_schema(ddl))
         for batch in batches:
             if batch.num_rows:
                 columns = function(batch)
-                yield pa.RecordBatch.from_arrays(
-                    [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)],
-                    schema=schema,
-                )
+                yield pa.RecordBatch.from_arrays([column(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     return df.mapInArrow(run, ddl)
 
