@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormfare.llm import byte_bpe, licenses
+from stormfare.llm import archives, byte_bpe, licenses
+from stormfare.session import new_run_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +43,20 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages packaged as web archives and read back: each record's payload, digest and kind.
+
+    A response's size and digest are those of the payload just read. A revisit has those it
+    states of the payload it refers to.
+    """
+    folder = new_run_folder(spark, "archives")
+    packages = archives.write_packages(archives.mark_revisits(table(spark, data_dir, "pages")), folder)
+    return archives.read_records(spark, packages).select(
+        archives.page_of(F.col("record_id")).alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "stated_digest").alias("payload_digest"),
+        "record_type",
+        archives.page_of(F.col("refers_to")).alias("refers_to"),
+    )

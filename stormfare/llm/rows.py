@@ -1,4 +1,4 @@
-"""Run a function over Arrow batches of a DataFrame inside Spark tasks."""
+"""Run a function over slices of Arrow batches of a DataFrame inside Spark tasks."""
 
 from __future__ import annotations
 
@@ -10,8 +10,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+# Bytes of a slice, so that Python objects made from long texts stay few.
+SLICE_BYTES = 2 << 20
+
+
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches that hold about ``size`` bytes each, one row at least."""
+    for batch in batches:
+        step = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], list], ddl: str) -> DataFrame:
-    """Apply ``function`` to each Arrow batch; it returns the columns named in ``ddl``, in order."""
+    """Apply ``function`` to slices of the rows; it returns the columns named in ``ddl``, in order."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def column(values: pa.Array | list, kind: pa.DataType) -> pa.Array:
@@ -20,10 +32,9 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], list], ddl:
         return values if values.type == kind else values.cast(kind)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                columns = function(batch)
-                yield pa.RecordBatch.from_arrays([column(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+        for part in slices(batches):
+            columns = function(part)
+            yield pa.RecordBatch.from_arrays([column(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     return df.mapInArrow(run, ddl)
 
