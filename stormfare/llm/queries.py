@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormfare.llm import archives, byte_bpe, licenses
+from stormfare.llm import archives, byte_bpe, licenses, quality
 from stormfare.session import new_run_folder
 
 
@@ -60,3 +60,12 @@ def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         archives.page_of(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, perplexity and verdict of the quality rules for each document."""
+    scored = quality.score_documents(table(spark, data_dir, "documents"))
+    return scored.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "log_perplexity", "lower", "upper",
+    )

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stormfare.session import new_run_folder
+
 
 # Bytes of a slice, so that Python objects made from long texts stay few.
 SLICE_BYTES = 2 << 20
@@ -42,3 +44,14 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], list], ddl:
 def texts(column: pa.Array) -> list[str]:
     """The column's values; null becomes the empty text."""
     return [t or "" for t in column.to_pylist()]
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to a new folder of the storage root and read from there.
+
+    Later steps then read them instead of computing them again, also after an
+    executor is lost.
+    """
+    folder = new_run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
