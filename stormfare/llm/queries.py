@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormfare.llm import archives, byte_bpe, licenses, quality
+from stormfare.llm import archives, byte_bpe, licenses, packing, quality, toxicity
 from stormfare.session import new_run_folder
 
 
@@ -69,3 +69,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "log_perplexity", "lower", "upper",
     )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document; ``held_out`` marks those whose labels were never learned."""
+    docs = table(spark, data_dir, "documents")
+    index = toxicity.fit(toxicity.labelled_examples(docs, table(spark, data_dir, "labels")))
+    return toxicity.score_documents(docs, index).select(
+        "doc_id",
+        (~toxicity.may_learn()).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces with their places in training sequences of 2048 tokens."""
+    return packing.pack(packing.cut_documents(table(spark, data_dir, "documents")))
