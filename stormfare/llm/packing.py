@@ -1,9 +1,10 @@
 """Pack tokenised documents into sequences of a fixed length.
 
 Documents longer than a sequence are cut; the pieces are then packed by the
-sum-of-squares rule: of all open sequences, and a new one, a piece goes where
-the squared numbers of open sequences per remaining gap add up to the least.
-That keeps gaps of many sizes open, so later pieces find one that fits exactly.
+sum-of-squares rule: of all open sequences with room, a piece goes where the
+squared numbers of open sequences per remaining gap add up to the least. That
+keeps gaps of many sizes open, so later pieces find one that fits exactly. A new
+sequence begins only when a piece fits nowhere.
 
 Tokenising and packing are two passes. Between them only a few numbers per
 piece are kept. Pieces are dealt to tasks by a hash, ``GROUP_PIECES`` to each,
@@ -112,10 +113,8 @@ class OpenSequences:
         change = 1 - 2 * self.count[length:]
         change[1:] += 2 * self.count[1:gaps] + 1
         change[self.count[length:] == 0] = np.iinfo(np.int64).max
-        best = int(change.argmin())
-        rest = self.capacity - length
-        if change[best] <= (2 * self.count[rest] + 1 if rest else 0):
-            gap = length + best
+        gap = length + int(change.argmin())
+        if self.count[gap]:
             sequence = self.open[gap].pop()
             self.count[gap] -= 1
         else:

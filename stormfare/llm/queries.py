@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormfare.llm import archives, byte_bpe, licenses, packing, quality, toxicity
+from stormfare.llm import archives, byte_bpe, licenses, packing, page_text, quality, toxicity
 from stormfare.session import new_run_folder
 
 
@@ -87,3 +87,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces with their places in training sequences of 2048 tokens."""
     return packing.pack(packing.cut_documents(table(spark, data_dir, "documents")))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each page, without menus, adverts, comments and markup."""
+    found = page_text.extract_text(table(spark, data_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
