@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormfare.llm import archives, byte_bpe, licenses, packing, page_text, quality, toxicity
+from stormfare.llm import archives, byte_bpe, licenses, near_vectors, packing, page_text, quality, toxicity
 from stormfare.session import new_run_folder
 
 
@@ -93,3 +93,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of each page, without menus, adverts, comments and markup."""
     found = page_text.extract_text(table(spark, data_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of nearly equal embeddings, with one of each kept."""
+    return near_vectors.link_vectors(table(spark, data_dir, "embeddings"))
