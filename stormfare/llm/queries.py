@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormfare.llm import archives, byte_bpe, licenses, near_vectors, packing, page_text, quality, toxicity
+from stormfare.llm import archives, byte_bpe, licenses, near_vectors, packing, page_text, quality, shingle_join, toxicity
 from stormfare.session import new_run_folder
 
 
@@ -98,3 +98,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of nearly equal embeddings, with one of each kept."""
     return near_vectors.link_vectors(table(spark, data_dir, "embeddings"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word shingles."""
+    return shingle_join.link_documents(table(spark, data_dir, "documents"), width=3, percent=90)

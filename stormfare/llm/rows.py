@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -55,3 +56,43 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = new_run_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], list], ddl: str) -> DataFrame:
+    """Apply ``function`` to the rows of each key, which must fit in memory; it returns columns as in ``ddl``.
+
+    Rows come sorted, so that a task goes through many small groups in one pass.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        last = None
+
+        def groups(table: pa.Table, whole: bool) -> Iterator[pa.Table]:
+            """All groups but the last, which may go on, unless the table is whole."""
+            changed = np.zeros(max(0, len(table) - 1), bool)
+            for key in keys:
+                values = table.column(key).to_numpy()
+                changed |= values[1:] != values[:-1]
+            ends = [*(np.flatnonzero(changed) + 1), *([len(table)] if whole else [])]
+            for start, end in zip([0, *ends], ends):
+                yield table.slice(start, end - start)
+            held[:] = table.slice(ends[-1] if ends else 0).to_batches()
+
+        def apply(whole: bool) -> Iterator[pa.RecordBatch]:
+            found = [c for c in (function(g) for g in groups(pa.Table.from_batches(held).combine_chunks(), whole)) if c and len(c[0])]
+            if found:
+                columns = [np.concatenate(parts) for parts in zip(*found)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+        for batch in slices(batches):
+            key = tuple(batch.column(k)[-1].as_py() for k in keys)
+            held.append(batch)
+            if key != last:
+                yield from apply(False)
+            last = key
+        if held:
+            yield from apply(True)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, ddl)
