@@ -14,6 +14,8 @@ so that memory stays bounded and few sequences end up partly filled.
 from __future__ import annotations
 
 import os
+import string
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -24,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stormfare.llm.rows import map_batches, stored, texts
 
@@ -32,14 +35,16 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 GROUP_PIECES = 200_000
 KNOWN_WORDS = 300_000
+_MARKS = string.punctuation.encode()
 
 
 class WordEncoder:
     """Token ids of texts, packed as unsigned 32-bit little-endian numbers.
 
-    The tokenizer drops white space and never joins what stands on both sides of
-    it, so a text's ids are those of its words. Words are encoded once while they
-    are remembered, which most are.
+    The tokenizer drops white space and parts letters from marks, and joins nothing
+    across. So a text's ids are those of its words, and most words are letters and
+    then perhaps marks, whose ids follow from the model alone. Words are encoded
+    once while they are remembered, which most are.
     """
 
     def __init__(self, path: str, known_words: int = KNOWN_WORDS):
@@ -47,20 +52,71 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[bytes, bytes] = {}
+        self._model = self._tokenizer.model
+        self._to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self._most = known_words
-
-    def encode(self, rows: list[str]) -> Iterator[bytes]:
+        # Words met again move from the recent ones to the known; the many that come once are soon forgotten.
+        self._known: dict[bytes, bytes] = {}
+        self._recent: dict[bytes, bytes] = {}
+        self._pieces: dict[bytes, bytes] = {}
+
+    def encode(self, rows: list[str]) -> list[bytes]:
+        if len(self._known) > self._most:
+            self._known = {}
+        if len(self._pieces) > self._most:
+            self._pieces = {}
         split = [text.encode("utf-8", "replace").split() for text in rows]
-        new = {word for words in split for word in words if word not in self._known}
-        if len(self._known) + len(new) > self._most:
-            self._known.clear()
-            new = {word for words in split for word in words}
-        listed = list(new)
-        found = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in listed], add_special_tokens=False)
-        self._known.update(zip(listed, (np.array(e.ids, "<u4").tobytes() for e in found)))
-        for words in split:
-            yield b"".join([self._known[word] for word in words])
+        ids_of = [list(map(self._known.get, words)) for words in split]
+        new = {word for words, ids in zip(split, ids_of) for word, own in zip(words, ids) if own is None}
+        again = {word: self._recent.pop(word) for word in new & self._recent.keys()}
+        self._known |= again
+        found = self._learn([word for word in new if word not in again])
+        if len(self._recent) > self._most:
+            self._recent = {}
+        self._recent |= found
+        found |= again
+        return [
+            b"".join([found[word] if own is None else own for word, own in zip(words, ids)])
+            for words, ids in zip(split, ids_of)
+        ]
+
+    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        found, others = {}, []
+        for word in words:
+            letters = word.rstrip(_MARKS)
+            if letters.isalpha():  # ASCII letters, which the model reads as they are
+                found[word] = self._piece(letters.lower()) + self._piece(word[len(letters) :])
+            else:
+                others.append((word, word.decode("utf-8")))
+        return found | self._learn_others(others)
+
+    def _piece(self, piece: bytes) -> bytes:
+        ids = self._pieces.get(piece)
+        if ids is None:
+            ids = self._pieces[piece] = _packed([token.id for token in self._model.tokenize(piece.decode("latin-1"))])
+        return ids
+
+    def _learn_others(self, words: list[tuple[bytes, str]]) -> dict[bytes, bytes]:
+        found, whole, plain = {}, [], []
+        for word, written in words:
+            letters = written.rstrip(string.punctuation)
+            (plain if letters.isalpha() else whole).append((word, written, letters))
+        if plain:
+            # Newlines become blanks, whose byte the model reads as another character; no word holds either.
+            lowered = self._tokenizer.normalizer.normalize_str("\n".join(letters for _, _, letters in plain))
+            spelled = self._to_bytes.pre_tokenize_str(lowered)[0][0].split("\u0120")
+            for (word, written, letters), low, spelling in zip(plain, lowered.split(" "), spelled, strict=True):
+                if low.isalpha():
+                    ids = _packed([token.id for token in self._model.tokenize(spelling)])
+                    found[word] = ids + self._piece(written[len(letters) :].encode())
+                else:  # some capitals become a letter and a mark
+                    whole.append((word, written, letters))
+        encoded = self._tokenizer.encode_batch_fast([written for _, written, _ in whole], add_special_tokens=False)
+        return found | {word: _packed(e.ids) for (word, _, _), e in zip(whole, encoded)}
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @cache
@@ -141,7 +197,8 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_pieces
         if not held:
             return
         rows = pa.Table.from_batches(held)
-        order = [("length", "descending"), *((c, "ascending") for c in rows.column_names if c != "length")]
+        plain = [f.name for f in rows.schema if f.name != "length" and not pa.types.is_nested(f.type)]
+        order = [("length", "descending"), *((name, "ascending") for name in plain)]
         rows = rows.sort_by(order)
         sequences = OpenSequences(sequence_tokens)
         placed = [sequences.place(n) for n in rows.column("length").to_pylist()]
