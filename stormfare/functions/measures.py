@@ -7,9 +7,10 @@ data can differ in the last bits. Scaling each value to an integer count of
 ten-thousandths, summing exactly as a long, and converting once at the end
 makes every sum and mean bit-identical however Spark partitions the work.
 
-Groups holding a NaN, an infinity or a huge value fall back to Spark's own
-``sum`` / ``avg``, so NaN still propagates into the result. Both functions
-also work as window aggregates when given a ``window``.
+A group takes this path only if every value in it is such a number and the sum
+fits a long. All others (very small or very large values, NaN, infinities) get
+Spark's own ``sum`` or ``avg``. Both functions also work as window aggregates
+when given a ``window``.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 SCALE = 10_000.0
-# Values beyond this magnitude are not treated as fixed-point (the scaled sum
-# of a large group must stay well inside a long).
+# Beyond this magnitude neighbouring doubles are too far apart to hold ten-thousandths.
 _LIMIT = 1e11
 
 
@@ -33,10 +33,12 @@ def _over(agg: Column, window: WindowSpec | None) -> Column:
 
 
 def _parts(c: Column, window: WindowSpec | None) -> tuple[Column, Column, Column]:
+    """Number of values, whether any is no fixed-point value, and their scaled sum (NULL if it overflows)."""
     n = _over(F.count(c), window)
-    irregular = _over(F.count_if(c.isNotNull() & ~(F.abs(c) < _LIMIT)), window) > 0
-    scaled = _over(F.sum(F.when(F.abs(c) < _LIMIT, F.round(c * F.lit(SCALE)).cast("long"))), window)
-    return n, irregular, scaled
+    scaled = F.when(F.abs(c) < _LIMIT, F.round(c * F.lit(SCALE)).cast("long"))
+    same = F.coalesce(scaled.cast("double") / F.lit(SCALE) == c, F.lit(False))
+    irregular = _over(F.count_if(c.isNotNull() & ~same), window) > 0
+    return n, irregular, _over(F.try_sum(scaled), window)
 
 
 def exact_sum(value: Column | str, window: WindowSpec | None = None) -> Column:
@@ -45,7 +47,7 @@ def exact_sum(value: Column | str, window: WindowSpec | None = None) -> Column:
     n, irregular, scaled = _parts(c, window)
     return (
         F.when(n == 0, F.lit(None).cast("double"))
-        .when(irregular, _over(F.sum(c), window))
+        .when(irregular | scaled.isNull(), _over(F.sum(c), window))
         .otherwise(scaled.cast("double") / F.lit(SCALE))
     )
 
@@ -56,6 +58,6 @@ def exact_mean(value: Column | str, window: WindowSpec | None = None) -> Column:
     n, irregular, scaled = _parts(c, window)
     return (
         F.when(n == 0, F.lit(None).cast("double"))
-        .when(irregular, _over(F.avg(c), window))
+        .when(irregular | scaled.isNull(), _over(F.avg(c), window))
         .otherwise(scaled.cast("double") / n.cast("double") / F.lit(SCALE))
     )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 # seconds with an optional fraction, and an optional 'Z' or +hh:mm / -hh:mm
 # offset. Text without an offset is read as UTC.
 ISO_INSTANT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # Hours and minutes not followed by seconds.
-_NO_SECONDS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(?=Z|[+-]|$)"
+_NO_SECONDS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(?=Z|[+-]|\z)"
 
 
 def iso_instant(text: Column | str) -> Column:

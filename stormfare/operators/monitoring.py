@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormfare.functions.time import iso_instant
-from stormfare.operators.joins import broadcast_if_bounded
 
 
 def layer_row_counts(bronze_trips: DataFrame, bronze_weather: DataFrame, silver: DataFrame) -> DataFrame:
@@ -69,9 +68,7 @@ def missing_weather_hours(silver: DataFrame, hourly: DataFrame) -> DataFrame:
 
     A reading with NULL measures still counts as a reading.
     """
-    readings = broadcast_if_bounded(
-        hourly.select(F.col("obs_hour").alias("pickup_hour"), F.lit(True).alias("_has_reading"))
-    )
+    readings = hourly.select(F.col("obs_hour").alias("pickup_hour"), F.lit(True).alias("_has_reading"))
     joined = silver.select("pickup_date", "pickup_hour").join(readings, on="pickup_hour", how="left")
     missing = F.col("_has_reading").isNull()
     return joined.groupBy("pickup_date").agg(
@@ -93,7 +90,7 @@ def fare_drift_by_day(trips: DataFrame, value: str = "fare_amount", buckets: int
     mean fare next to the baseline mean. Only finite fares are compared.
     """
     fares = trips.select("pickup_date", F.col(value).alias("v")).filter(
-        F.col("pickup_date").isNotNull() & F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") < F.lit(1e15))
+        F.col("pickup_date").isNotNull() & F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") != F.lit(float("inf")))
     )
     probs = [i / buckets for i in range(1, buckets)]
     edges = fares.select(F.percentile_approx("v", probs, 10000).alias("edges")).scalar()

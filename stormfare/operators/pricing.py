@@ -12,17 +12,21 @@ BASE_FARE = Decimal("2.50")
 PER_MILE = Decimal("2.75")
 PER_MINUTE = Decimal("0.35")
 
-_WORK = "decimal(28,10)"
+# Widths at which Spark keeps every digit of base x multiplier (38 in all). Values
+# that don't fit a width become NULL.
+_MILES = "decimal(22,14)"
+_MULTIPLIER = "decimal(10,6)"
+_AMOUNT = "decimal(24,10)"
 _MONEY = "decimal(14,2)"
 
 
-def as_decimal(value: Column | str) -> Column:
+def as_decimal(value: Column | str, width: str = _AMOUNT) -> Column:
     """A double as the decimal of its shortest text (2.3 for the double nearest 2.3).
 
     NaN and infinities have no decimal value and become NULL.
     """
     c = F.col(value) if isinstance(value, str) else value
-    return F.when(~F.isnan(c) & (F.abs(c) < F.lit(1e15)), c.cast("string").try_cast(_WORK))
+    return c.cast("string").try_cast(width)
 
 
 def reprice_trips(trips: DataFrame, tolerance: str = "0.01") -> DataFrame:
@@ -32,17 +36,16 @@ def reprice_trips(trips: DataFrame, tolerance: str = "0.01") -> DataFrame:
     rounded; the surged fare is base x multiplier rounded; the total is the
     surged fare plus tip and tolls, rounded. ``total_matches`` allows one cent.
     """
-    miles = as_decimal("trip_distance")
-    minutes = F.col("trip_duration_min").cast(_WORK)
-    base = F.lit(BASE_FARE).cast(_WORK) + F.lit(PER_MILE).cast(_WORK) * miles + F.lit(PER_MINUTE).cast(_WORK) * minutes
-    surged = F.round(base * as_decimal("surge_multiplier"), 2)
+    minutes = F.col("trip_duration_min").cast("decimal(10,0)")
+    base = F.lit(BASE_FARE) + F.lit(PER_MILE) * as_decimal("trip_distance", _MILES) + F.lit(PER_MINUTE) * minutes
+    surged = F.round(base * as_decimal("surge_multiplier", _MULTIPLIER), 2)
     total = F.round(surged + as_decimal("tip_amount") + as_decimal("tolls_amount"), 2)
     stored = as_decimal("total_amount")
     matches = F.when(stored.isNotNull() & total.isNotNull(), F.abs(stored - total) <= F.lit(Decimal(tolerance)))
     return trips.select(
         "trip_id",
-        F.round(base, 2).cast(_MONEY).alias("repriced_fare"),
-        surged.cast(_MONEY).alias("repriced_surged"),
-        total.cast(_MONEY).alias("repriced_total"),
+        F.round(base, 2).try_cast(_MONEY).alias("repriced_fare"),
+        surged.try_cast(_MONEY).alias("repriced_surged"),
+        total.try_cast(_MONEY).alias("repriced_total"),
         matches.alias("total_matches"),
     )

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormfare.functions.time import iso_instant
-from stormfare.operators.joins import broadcast_if_bounded
 
 
 class DataQualityError(RuntimeError):
@@ -73,7 +72,7 @@ def check_values(df: DataFrame, column: str, allowed: Sequence) -> DataFrame:
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no ``parent.key``."""
     keys = parent.select(F.col(key).alias(column)).filter(F.col(column).isNotNull()).distinct()
-    return child.filter(F.col(column).isNotNull()).join(broadcast_if_bounded(keys), on=column, how="left_anti")
+    return child.filter(F.col(column).isNotNull()).join(keys, on=column, how="left_anti")
 
 
 def check_pair_order(df: DataFrame, earlier: Column | str, later: Column | str) -> DataFrame:
@@ -258,7 +257,7 @@ def trip_contract_violations(bronze: DataFrame, zones: DataFrame) -> DataFrame:
     Zone lookups are two left joins against the broadcast zone ids. A NULL
     value breaks only ``required_fields``.
     """
-    ids = broadcast_if_bounded(zones.select("zone_id").filter(F.col("zone_id").isNotNull()).distinct())
+    ids = zones.select("zone_id").filter(F.col("zone_id").isNotNull()).distinct()
     with_zones = (
         bronze.join(
             ids.select(F.col("zone_id").alias("pickup_zone_id"), F.lit(True).alias("_pu_known")),
@@ -323,7 +322,7 @@ def reject_rate(bronze: DataFrame, threshold: float = 0.01) -> DataFrame:
 
 
 # Agreed text form of a pickup time in a message.
-PICKUP_TIME_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+PICKUP_TIME_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def check_pickup_time_format(bronze: DataFrame) -> DataFrame:
@@ -341,7 +340,7 @@ def check_dropoff_after_pickup(silver: DataFrame) -> DataFrame:
 
 def check_zone_relationships(fct: DataFrame, zones: DataFrame) -> DataFrame:
     """Fact trips whose pickup or dropoff zone id is missing from the zone lookup."""
-    ids = broadcast_if_bounded(zones.select("zone_id").filter(F.col("zone_id").isNotNull()).distinct())
+    ids = zones.select("zone_id").filter(F.col("zone_id").isNotNull()).distinct()
     sides = fct.select(
         "trip_id",
         F.inline(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from stormfare.functions.flags import bad_weather, is_valid_trip
 from stormfare.functions.time import iso_instant
 from stormfare.operators.dedup import latest_by_key
-from stormfare.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 from stormfare.schemas import SILVER_TRIP_COLUMNS, WEATHER_MEASURES
 
 
@@ -44,27 +43,23 @@ def latest_trips(trips: DataFrame, by_position: bool = False) -> DataFrame:
     return latest_by_key(trips, ["trip_id"], order)
 
 
-def trips_on_date(trips: DataFrame, date: str | dt.date) -> DataFrame:
-    """Keep one pickup date."""
-    return trips.filter(F.col("pickup_date") == F.to_date(F.lit(str(date))))
-
-
 def _on_dates(df: DataFrame, dates: Sequence[str | dt.date]) -> DataFrame:
     return df.filter(F.col("pickup_date").isin([F.to_date(F.lit(str(d))) for d in dates]))
 
 
-def candidates_for_dates(valid: DataFrame, dates: Sequence[str | dt.date]) -> DataFrame:
-    """Valid copies of the trips that have at least one valid copy on one of ``dates``.
+POSITION = ["kafka_partition", "kafka_offset", "ingestion_ts"]
+
 
-    A trip can only end up on a date if its latest valid copy lies there, so
-    deduplicating these copies and then keeping ``dates`` gives exactly the
-    rows that deduplicating all of bronze would. The semi join lets Spark's
-    runtime bloom filter drop other trips' copies before the shuffle, so a
-    rebuild of a few dates moves those days of bronze, not its whole history.
-    NULL trip ids match each other, as they form one group in deduplication.
+def latest_trips_on_dates(valid: DataFrame, dates: Sequence[str | dt.date], by_position: bool = False) -> DataFrame:
+    """The latest valid copy of each trip, where that copy lies on one of ``dates``.
+
+    All of bronze decides which copy is the latest, but only by a few numbers a
+    row. Full rows are read for the wanted dates alone and matched by their topic
+    position and ingestion time; copies of one landed message count once.
     """
-    ids = _on_dates(valid, dates).select(F.col("trip_id").alias("_candidate")).distinct()
-    return valid.join(ids, valid["trip_id"].eqNullSafe(ids["_candidate"]), "left_semi")
+    latest = latest_trips(valid.select("trip_id", *POSITION, "pickup_date"), by_position)
+    wanted = _on_dates(latest, dates).select(*POSITION)
+    return _on_dates(valid, dates).join(wanted, POSITION, "left_semi").dropDuplicates(POSITION)
 
 
 def hourly_weather(bronze_weather: DataFrame) -> DataFrame:
@@ -89,16 +84,14 @@ def hourly_weather(bronze_weather: DataFrame) -> DataFrame:
     return latest.select("obs_hour", *WEATHER_MEASURES)
 
 
-def attach_weather(
-    trips: DataFrame, hourly: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def attach_weather(trips: DataFrame, hourly: DataFrame) -> DataFrame:
     """Left-join each trip to the reading of its pickup hour and flag bad weather.
 
     A trip in an hour without a reading keeps NULL weather; nothing is carried
-    forward from earlier hours. The hourly series is broadcast once its size is
-    checked, so the trips are not shuffled for this join.
+    forward from earlier hours. Spark chooses the join by the size of the hourly
+    series in bytes.
     """
-    readings = broadcast_if_bounded(hourly.withColumnRenamed("obs_hour", "pickup_hour"), max_broadcast_rows)
+    readings = hourly.withColumnRenamed("obs_hour", "pickup_hour")
     return trips.join(readings, on="pickup_hour", how="left").withColumn("is_bad_weather", bad_weather())
 
 
@@ -106,7 +99,6 @@ def silver_trips(
     bronze_trips: DataFrame,
     bronze_weather: DataFrame,
     date: str | dt.date | Sequence[str | dt.date] | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     by_position: bool = False,
 ) -> DataFrame:
     """Silver trips: validate, then deduplicate, then keep one date (or all dates).
@@ -121,8 +113,8 @@ def silver_trips(
         trips = latest_trips(valid, by_position).filter(F.col("pickup_date").isNotNull())
     else:
         dates = [date] if isinstance(date, (str, dt.date)) else list(date)
-        trips = _on_dates(latest_trips(candidates_for_dates(valid, dates), by_position), dates)
-    joined = attach_weather(trips, hourly_weather(bronze_weather), max_broadcast_rows)
+        trips = latest_trips_on_dates(valid, dates, by_position)
+    joined = attach_weather(trips, hourly_weather(bronze_weather))
     return joined.select(*SILVER_TRIP_COLUMNS)
 
 

@@ -6,6 +6,7 @@ the daily refresh. Each writes under a fresh run folder (see
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,13 @@ from stormfare.operators.decode import decode_trips, decode_weather, with_extra_
 from stormfare.operators.history import zone_history
 from stormfare.operators.silver import silver_trips, touched_dates
 from stormfare.plans.inputs import DEFAULT_DRAIN_AT, bronze_trips, bronze_weather, silver, trip_topic, weather_topic
-from stormfare.schemas import BRONZE_TRIP_COLUMNS, BRONZE_WEATHER_COLUMNS, SILVER_TRIP_COLUMNS, TRIP_PAYLOAD
+from stormfare.schemas import FCT_TRIP_COLUMNS, SILVER_TRIP_COLUMNS, TRIP_PAYLOAD
 from stormfare.session import new_run_folder, use_utc
-from stormfare.sources.layers import append_table, overwrite_table, read_layer, replace_dates
+from stormfare.sources.layers import append_table, materialize, overwrite_table, read_layer, replace_dates
+from stormfare.sources.messages import publish, weather_messages
 from stormfare.sources.topics import read_table
 from stormfare.sources.weather_api import dim_weather, flatten_weather
+from stormfare.streaming.jobs import read_bronze
 
 # Pickup date rebuilt by the daily jobs when none is given.
 DEFAULT_DATE = "2026-03-14"
@@ -55,14 +58,14 @@ def ingest_trip_drain(spark: SparkSession, data_dir: str, at: str = DEFAULT_DRAI
     """Append one drain of the trip topic to a new bronze table; return the table."""
     path = new_run_folder(spark, "bronze-trips") + "/bronze_trips"
     ingest(trip_topic(spark, data_dir), path, "trips", at)
-    return _read_back(spark, path, BRONZE_TRIP_COLUMNS)
+    return read_bronze(spark, "trips", path)
 
 
 def ingest_weather_drain(spark: SparkSession, data_dir: str, at: str = DEFAULT_DRAIN_AT) -> DataFrame:
     """Append one drain of the weather topic to a new bronze table; return the table."""
     path = new_run_folder(spark, "bronze-weather") + "/bronze_weather"
     ingest(weather_topic(spark, data_dir), path, "weather", at)
-    return _read_back(spark, path, BRONZE_WEATHER_COLUMNS)
+    return read_bronze(spark, "weather", path)
 
 
 def evolving_bronze(
@@ -96,7 +99,8 @@ def evolving_bronze(
 
 def write_silver(df: DataFrame, path: str) -> None:
     """Write silver trips in full, partitioned by pickup date."""
-    overwrite_table(df, path, partition_by="pickup_date")
+    # Rebalancing by date gives each date few files, and large dates several.
+    overwrite_table(df.hint("rebalance", "pickup_date"), path, partition_by="pickup_date")
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -147,6 +151,35 @@ def repair_dates(
     return dates
 
 
+@dataclass
+class Landed:
+    """Bronze and silver tables after a first drain, and the second drain to come."""
+
+    bronze: str
+    weather: DataFrame
+    silver: str
+    later: DataFrame
+
+
+def _first_drain(spark: SparkSession, data_dir: str, root: str, cut: str, first_at: str) -> Landed:
+    """Build silver from the messages published before ``cut``."""
+    bronze_path, weather_path, silver_path = f"{root}/bronze_trips", f"{root}/bronze_weather", f"{root}/silver_trips"
+    topic = trip_topic(spark, data_dir)
+    before = F.col("timestamp") < F.to_timestamp(F.lit(cut))
+    ingest(topic.filter(before), bronze_path, "trips", first_at)
+    ingest(weather_topic(spark, data_dir), weather_path, "weather", first_at)
+    weather = read_bronze(spark, "weather", weather_path)
+    write_silver(silver_trips(read_bronze(spark, "trips", bronze_path), weather), silver_path)
+    return Landed(bronze_path, weather, silver_path, topic.filter(~before))
+
+
+def _second_drain(spark: SparkSession, landed: Landed, at: str) -> None:
+    """Land the later messages and repair the silver dates they touch."""
+    ingest(landed.later, landed.bronze, "trips", at)
+    bronze = read_bronze(spark, "trips", landed.bronze)
+    repair_dates(bronze.filter(F.col("ingestion_ts") == F.to_timestamp(F.lit(at))), bronze, landed.weather, landed.silver)
+
+
 def late_data_repair(
     spark: SparkSession,
     data_dir: str,
@@ -155,20 +188,9 @@ def late_data_repair(
     second_at: str = DEFAULT_SECOND_DRAIN_AT,
 ) -> DataFrame:
     """Build silver from a first drain, land a second drain and repair the dates it touches."""
-    use_utc(spark)
-    root = new_run_folder(spark, "repair")
-    bronze_path, weather_path, silver_path = f"{root}/bronze_trips", f"{root}/bronze_weather", f"{root}/silver_trips"
-    topic = trip_topic(spark, data_dir)
-    before = F.col("timestamp") < F.to_timestamp(F.lit(cut))
-    ingest(topic.filter(before), bronze_path, "trips", first_at)
-    ingest(weather_topic(spark, data_dir), weather_path, "weather", first_at)
-    weather = _read_back(spark, weather_path, BRONZE_WEATHER_COLUMNS)
-    write_silver(silver_trips(_read_back(spark, bronze_path, BRONZE_TRIP_COLUMNS), weather), silver_path)
-    new_rows = decode_trips(topic.filter(~before), second_at)
-    append_table(new_rows, bronze_path, partition_by="ingestion_date")
-    landed = _read_back(spark, bronze_path, BRONZE_TRIP_COLUMNS)
-    repair_dates(landed.filter(F.col("ingestion_ts") == F.to_timestamp(F.lit(second_at))), landed, weather, silver_path)
-    return read_silver(spark, silver_path)
+    landed = _first_drain(use_utc(spark), data_dir, new_run_folder(spark, "repair"), cut, first_at)
+    _second_drain(spark, landed, second_at)
+    return read_silver(spark, landed.silver)
 
 
 # --- gold ---------------------------------------------------------------------
@@ -224,7 +246,51 @@ def borough_weather_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_layer(spark, path).select(*df.columns)
 
 
-# --- the daily refresh ----------------------------------------------------------
+# --- refreshes ------------------------------------------------------------------
+
+
+def rebuild_gold_if_sound(silver_table: DataFrame, root: str) -> DataFrame:
+    """Rebuild the gold tables only if the silver suite passes; return the suite's report.
+
+    When an expectation fails, the gold tables keep exactly the rows they had.
+    """
+    report = materialize(quality.silver_suite(silver_table), f"{root}/quality/silver_suite")
+    if report.filter(F.col("failures") > 0).isEmpty():
+        build_marts(silver_table, root)
+    return report
+
+
+def gated_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    cut: str = DEFAULT_REPAIR_CUT,
+    first_at: str = DEFAULT_FIRST_DRAIN_AT,
+    second_at: str = DEFAULT_SECOND_DRAIN_AT,
+) -> RefreshResult:
+    """Let new messages update silver, and gold only if silver then meets its expectations.
+
+    Silver keeps its new rows either way. ``passed`` tells whether gold was rebuilt.
+    """
+    root = new_run_folder(use_utc(spark), "gated-refresh")
+    landed = _first_drain(spark, data_dir, root, cut, first_at)
+    build_marts(read_silver(spark, landed.silver), f"{root}/gold")
+    _second_drain(spark, landed, second_at)
+    report = rebuild_gold_if_sound(read_silver(spark, landed.silver), f"{root}/gold")
+    return RefreshResult(report, report.filter(F.col("failures") > 0).isEmpty(), root)
+
+
+def fact_table_after_gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip fact table as a gated refresh leaves it, with a warning if the gate stayed shut."""
+    result = gated_refresh(spark, data_dir)
+    if not result.passed:
+        warnings.warn("silver failed its expectations: the gold tables were left as they were", stacklevel=2)
+    return read_layer(spark, f"{result.root}/gold/fct_trips").select(*FCT_TRIP_COLUMNS)
+
+
+def publish_weather(spark: SparkSession, data_dir: str, topic: str, fmt: str = "kafka", **options: str) -> None:
+    """Publish the readings of all stored API responses on a weather topic."""
+    readings = flatten_weather(read_table(use_utc(spark), data_dir, "weather_responses"))
+    publish(weather_messages(readings), topic, fmt, options)
 
 
 @dataclass
@@ -256,17 +322,16 @@ def daily_refresh(
     ingest(trip_source, bronze_trips_path, "trips", at)
     ingest(weather_source, bronze_weather_path, "weather", at)
     rebuild_silver_date(
-        _read_back(spark, bronze_trips_path, BRONZE_TRIP_COLUMNS),
-        _read_back(spark, bronze_weather_path, BRONZE_WEATHER_COLUMNS),
+        read_bronze(spark, "trips", bronze_trips_path),
+        read_bronze(spark, "weather", bronze_weather_path),
         silver_path,
         date,
     )
     silver_table = read_silver(spark, silver_path)
     paths = build_marts(silver_table, f"{root}/gold")
     tables = {"silver_trips": silver_table, **{name: read_layer(spark, p) for name, p in paths.items()}}
-    report = quality.run_suite(tables)
-    failing = report.filter(F.col("failures") > 0)
-    passed = failing.isEmpty()
+    report = materialize(quality.run_suite(tables), f"{root}/quality/report")
+    passed = report.filter(F.col("failures") > 0).isEmpty()
     if not passed and raise_on_failure:
         quality.assert_passed(report, f"daily refresh of {date}")
     return RefreshResult(report, passed, root)

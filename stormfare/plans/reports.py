@@ -4,6 +4,7 @@ stored topics and lookups of a data folder (no tables written)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormfare.operators import marts, monitoring, pricing, quality, reports
 from stormfare.operators.silver import hourly_weather
@@ -11,7 +12,7 @@ from stormfare.plans.inputs import bronze_trips, bronze_weather, silver, trip_to
 from stormfare.schemas import TRIP_FIELDS
 from stormfare.session import new_run_folder, use_utc
 from stormfare.sources.layers import materialize
-from stormfare.sources.records import conform_trip_records
+from stormfare.sources.records import conform_trip_records, with_record_ids
 from stormfare.sources.topics import read_table
 from stormfare.sources.weather_api import attach_borough_weather, dim_weather, flatten_weather
 
@@ -171,7 +172,10 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_topic_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze topic positions (partition, offset) landed more than once."""
-    return quality.check_unique(bronze_trips(spark, data_dir), ["kafka_partition", "kafka_offset"])
+    positions = trip_topic(spark, data_dir).select(
+        F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset")
+    )
+    return quality.check_unique(positions, ["kafka_partition", "kafka_offset"])
 
 
 def malformed_pickup_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +230,8 @@ def surge_by_hour_of_day_borough_weather(spark: SparkSession, data_dir: str) ->
 def conformed_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published trip record files mapped onto the trip message fields."""
     spark = use_utc(spark)
-    return conform_trip_records(read_table(spark, data_dir, "trip_records"), read_table(spark, data_dir, "zones"))
+    records = with_record_ids(read_table(spark, data_dir, "trip_records"))
+    return conform_trip_records(records, read_table(spark, data_dir, "zones"))
 
 
 def encoded_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:

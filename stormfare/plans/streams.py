@@ -9,23 +9,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormfare.schemas import BRONZE_TRIP_COLUMNS, BRONZE_WEATHER_COLUMNS, SILVER_TRIP_COLUMNS
+from stormfare.plans.inputs import bronze_trips
+from stormfare.schemas import SILVER_TRIP_COLUMNS
 from stormfare.session import new_run_folder, use_utc
 from stormfare.sources.layers import read_layer
 from stormfare.sources.topics import stream_topic
 from stormfare.streaming.jobs import (
     DEDUP_COLUMNS,
+    correct_closed_hours,
     first_trip_copies,
     keep_silver_current,
     land_messages,
+    read_bronze,
     run_to_completion,
     zone_hour_activity,
 )
 
 
 def topic_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A stored topic table read as a stream of envelopes."""
-    return stream_topic(use_utc(spark), data_dir, options={"pathGlobFilter": f"{table}.parquet"})
+    """A stored topic table, one file or a folder of them, read as a stream of envelopes."""
+    # As a pattern, the path may name a single file.
+    return stream_topic(use_utc(spark), f"{data_dir}/{table}.parque[t]")
 
 
 def _twice(start) -> None:
@@ -38,7 +42,7 @@ def streamed_trip_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the trip topic once per message with a streaming job; return bronze."""
     root = new_run_folder(spark, "stream-trips")
     _twice(lambda: land_messages(topic_stream(spark, data_dir, "trip_messages"), "trips", f"{root}/bronze", f"{root}/checkpoint"))
-    return read_layer(spark, f"{root}/bronze").select(*BRONZE_TRIP_COLUMNS)
+    return read_bronze(spark, "trips", f"{root}/bronze")
 
 
 def streamed_weather_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def streamed_weather_landing(spark: SparkSession, data_dir: str) -> DataFrame:
             topic_stream(spark, data_dir, "weather_messages"), "weather", f"{root}/bronze", f"{root}/checkpoint"
         )
     )
-    return read_layer(spark, f"{root}/bronze").select(*BRONZE_WEATHER_COLUMNS)
+    return read_bronze(spark, "weather", f"{root}/bronze")
 
 
 def streamed_first_trip_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +64,10 @@ def streamed_first_trip_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streamed_zone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per pickup zone and event-time hour from a watermarked stream."""
+    """Trips per pickup zone and event-time hour from a watermarked stream, with those that came late."""
     root = new_run_folder(spark, "stream-activity")
     _twice(lambda: zone_hour_activity(topic_stream(spark, data_dir, "trip_messages"), f"{root}/out", f"{root}/checkpoint"))
-    return read_layer(spark, f"{root}/out").select("pickup_zone_id", "hour_start", "hour_end", "trips")
+    return correct_closed_hours(read_layer(spark, f"{root}/out"), bronze_trips(spark, data_dir))
 
 
 def streamed_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,12 +144,3 @@ FCT_TRIP_COLUMNS = [
     "wind_speed_kmh",
     "is_bad_weather",
 ]
-
-# Zone lookup: id, name and borough.
-ZONES = T.StructType(
-    [
-        T.StructField("zone_id", T.IntegerType()),
-        T.StructField("zone_name", T.StringType()),
-        T.StructField("borough", T.StringType()),
-    ]
-)

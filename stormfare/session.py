@@ -7,8 +7,7 @@ zone before a job builds its plan.
 Jobs that write tables or stream checkpoints need a folder that every executor
 can reach. It is taken from the session: ``stormfare.storage.root`` when set,
 else ``spark.checkpoint.dir`` (the shared folder a cluster names for
-checkpoints). Only when neither is set, as in a local test session, does
-``storage_root`` fall back to a folder beside the SQL warehouse.
+checkpoints). A local session that sets neither writes beside the SQL warehouse.
 """
 
 from __future__ import annotations
@@ -36,19 +35,6 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set on the context if it is not yet."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = _conf(spark, CHECKPOINT_DIR_KEY)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
-
-
 def storage_root(spark: SparkSession) -> str:
     """Base folder for tables and stream checkpoints written by jobs."""
     root = _conf(spark, STORAGE_ROOT_KEY)
@@ -57,8 +43,9 @@ def storage_root(spark: SparkSession) -> str:
     configured = _conf(spark, CHECKPOINT_DIR_KEY)
     if configured:
         return configured.rstrip("/") + "/stormfare"
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return warehouse.rstrip("/") + "/stormfare"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {STORAGE_ROOT_KEY} or {CHECKPOINT_DIR_KEY} to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/stormfare"
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,13 +32,11 @@ def append_table(
 ) -> int:
     """Append ``df`` to the table at ``path`` and return the number of rows written.
 
-    An empty input writes nothing and returns 0. The rows are counted while
-    they are written (``observe``), so the input is evaluated once. New
+    The rows are counted while they are written (``observe``), so the input is
+    evaluated once. An empty input adds no rows and returns 0. New
     columns may be added by a later append; earlier files keep their schema
     and read the new columns as NULL (see ``read_table``).
     """
-    if df.isEmpty():
-        return 0
     observation = Observation("append")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("append").format(fmt)
@@ -71,6 +70,16 @@ def read_layer(
     return reader.load(path)
 
 
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """The table at ``path`` by its declared schema; no rows if nothing was written there yet."""
+    try:
+        return read_layer(spark, path, fmt, schema)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _date_text(value: str | dt.date) -> str:
     return value.isoformat() if isinstance(value, dt.date) else dt.date.fromisoformat(str(value)).isoformat()
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormfare.functions.time import utc_text
-from stormfare.operators.joins import broadcast_if_bounded
 from stormfare.schemas import TRIP_FIELDS
 
 # Wall-clock zone of the published record times.
@@ -19,16 +18,24 @@ def _utc_instant(local):
     return F.to_utc_timestamp(F.col(local).cast("timestamp"), RECORDS_TIME_ZONE)
 
 
+def with_record_ids(records: DataFrame) -> DataFrame:
+    """Rows read from files with ``record_id``: their file and their place in it.
+
+    The id stays the same when a file is read again, and no two files share one.
+    """
+    source = F.hex(F.xxhash64("_metadata.file_path"))
+    return records.select("*", F.concat(F.lit("rec-"), source, F.lit("-"), F.col("_metadata.row_index")).alias("record_id"))
+
+
 def conform_trip_records(records: DataFrame, zones: DataFrame) -> DataFrame:
     """Map record rows onto the 18 trip fields.
 
     Times are read as New York wall clock and written as UTC text; the
     duration is whole minutes, rounded down. Surge is unknown (NULL). Zone
-    name and boroughs come from the lookup by exact id, which is broadcast
-    after its size is checked; ids missing there give NULL. Each row gets a
-    generated ``trip_id`` that is unique within the output.
+    name and boroughs come from the lookup by exact id; ids missing there give
+    NULL. ``trip_id`` is the row's ``record_id`` (see ``with_record_ids``).
     """
-    lookup = broadcast_if_bounded(zones.select("zone_id", "zone_name", "borough"))
+    lookup = zones.select("zone_id", "zone_name", "borough")
     pu = lookup.select(
         F.col("zone_id").alias("pulocationid"),
         F.col("zone_name").alias("pickup_zone_name"),
@@ -40,7 +47,7 @@ def conform_trip_records(records: DataFrame, zones: DataFrame) -> DataFrame:
     seconds = F.unix_seconds(dropoff) - F.unix_seconds(pickup)
     conformed = records.select(
         "*",
-        F.concat(F.lit("rec-"), F.monotonically_increasing_id().cast("string")).alias("trip_id"),
+        F.col("record_id").alias("trip_id"),
         F.col("vendorid").cast("int").alias("vendor_id"),
         utc_text(pickup).alias("pickup_datetime"),
         utc_text(dropoff).alias("dropoff_datetime"),

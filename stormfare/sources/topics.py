@@ -26,23 +26,21 @@ def read_topic(
     re-reads every retained message and silver removes the copies. Otherwise
     ``source`` is the path of a stored envelope table.
 
-    Decoding JSON is the costliest step of a drain, so the messages are spread
-    over at least ``min_partitions`` tasks (default: the session's default
-    parallelism), like Kafka's ``minPartitions`` option. A large topic already
-    arrives in many more splits than that and is read as it is.
+    ``min_partitions`` spreads a topic that arrives in few splits over more tasks,
+    which costs a shuffle of all its messages unless Kafka splits the read itself.
     """
     opts = dict(options or {})
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
     if fmt == "kafka":
         opts.setdefault("subscribe", source)
         opts.setdefault("startingOffsets", "earliest")
         opts.setdefault("endingOffsets", "latest")
-        opts.setdefault("minPartitions", str(wanted))
+        if min_partitions:
+            opts.setdefault("minPartitions", str(min_partitions))
         df = spark.read.format("kafka").options(**opts).load()
     else:
         df = spark.read.format(fmt).options(**opts).load(source)
-        if df.rdd.getNumPartitions() < wanted:
-            df = df.repartition(wanted)
+        if min_partitions:
+            df = df.repartition(min_partitions)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
 
 
@@ -65,8 +63,7 @@ def stream_topic(
     """Unbounded read of one topic as a stream of envelopes.
 
     With ``fmt="kafka"`` the offsets are tracked by the streaming checkpoint.
-    Otherwise ``source`` is a folder of envelope files; a ``pathGlobFilter``
-    option narrows it to matching file names.
+    Otherwise ``source`` is a folder of envelope files or a pattern for them.
     """
     opts = dict(options or {})
     if fmt == "kafka":

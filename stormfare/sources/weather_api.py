@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from stormfare.functions.flags import bad_weather
 from stormfare.functions.time import iso_instant, utc_text
 from stormfare.operators.dedup import latest_by_key
-from stormfare.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 from stormfare.schemas import WEATHER_MEASURES, WEATHER_RESPONSE_BODY
 
 # API measure arrays and the reading fields they fill.
@@ -79,23 +78,17 @@ def dim_weather(flat: DataFrame) -> DataFrame:
     return latest.select("borough", "obs_hour", *WEATHER_MEASURES).withColumn("is_bad_weather", bad_weather())
 
 
-def attach_borough_weather(
-    trips: DataFrame, weather: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def attach_borough_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Replace each trip's weather with that of its pickup borough and hour.
 
     Borough text must match exactly. Trips without a matching reading get
-    NULL weather and a NULL flag. The dimension is broadcast after its size
-    is checked (boroughs x hours).
+    NULL weather and a NULL flag.
     """
-    dim = broadcast_if_bounded(
-        weather.select(
-            F.col("borough").alias("pickup_borough"),
-            F.col("obs_hour").alias("pickup_hour"),
-            *WEATHER_MEASURES,
-            "is_bad_weather",
-        ),
-        max_broadcast_rows,
+    dim = weather.select(
+        F.col("borough").alias("pickup_borough"),
+        F.col("obs_hour").alias("pickup_hour"),
+        *WEATHER_MEASURES,
+        "is_bad_weather",
     )
     base = trips.drop(*WEATHER_MEASURES, "is_bad_weather")
     return base.join(dim, on=["pickup_borough", "pickup_hour"], how="left")

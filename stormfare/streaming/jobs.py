@@ -13,16 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from stormfare.functions.time import iso_instant
 from stormfare.operators.decode import decode_trips, decode_weather
 from stormfare.operators.silver import silver_trips, touched_dates
-from stormfare.schemas import BRONZE_TRIP_COLUMNS, BRONZE_WEATHER_COLUMNS, SILVER_TRIP_COLUMNS
-from stormfare.sources.layers import append_table, read_layer, replace_dates
+from stormfare.schemas import ENVELOPE
+from stormfare.sources.layers import append_table, read_if_there, replace_dates
 
-# How long a copy of a message may trail the original and still be recognised
-# by the landing stream's bounded state.
-REDELIVERY_DELAY = "1 hour"
+DECODERS = {"trips": decode_trips, "weather": decode_weather}
 
 
 def run_to_completion(query: StreamingQuery) -> StreamingQuery:
@@ -33,33 +32,44 @@ def run_to_completion(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def land_messages(
-    envelopes: DataFrame,
-    kind: str,
-    sink: str,
-    checkpoint: str,
-    delay: str = REDELIVERY_DELAY,
-    partition_by: str | None = "ingestion_date",
-) -> StreamingQuery:
-    """Land each message of a topic stream once in its own bronze folder.
+def read_bronze(spark: SparkSession, kind: str, path: str) -> DataFrame:
+    """A bronze table of ``trips`` or ``weather``; no rows before anything landed."""
+    decoded = DECODERS[kind](spark.createDataFrame([], ENVELOPE))
+    return read_if_there(spark, path, decoded.schema).select(*decoded.columns)
 
-    A message is its topic position (partition, offset). Copies delivered
-    again within ``delay`` of the original's publish time are dropped by the
-    deduplication state, which the watermark keeps bounded; the file sink and
-    the checkpoint make the landing exactly once across restarts. Each row is
-    stamped with the time of the micro-batch that landed it.
+
+def land_batch(batch: DataFrame, kind: str, path: str) -> DataFrame:
+    """Append the messages of a micro-batch that haven't landed yet; return all of it, decoded.
+
+    A message is its topic position (partition, offset). Only landed rows within
+    the batch's own offsets are compared, so nothing is remembered between batches,
+    no message is too old to land, and a batch that runs again adds nothing.
+    """
+    spark = batch.sparkSession
+    position = ["kafka_partition", "kafka_offset"]
+    decoded = DECODERS[kind](batch, dt.datetime.now(dt.timezone.utc).isoformat()).dropDuplicates(position)
+    # One row for each partition of the topic.
+    spans = batch.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+    within = F.lit(False)
+    for span in spans:
+        within |= (F.col("kafka_partition") == span["partition"]) & F.col("kafka_offset").between(span["low"], span["high"])
+    landed = read_bronze(spark, kind, path).where(within).select(*position)
+    append_table(decoded.join(landed, position, "left_anti").select(*decoded.columns), path, partition_by="ingestion_date")
+    return decoded
+
+
+def land_messages(envelopes: DataFrame, kind: str, sink: str, checkpoint: str) -> StreamingQuery:
+    """Land each message of a topic stream once in its own bronze folder, by ingestion date.
+
+    Each row is stamped with the time of the micro-batch that landed it. The
+    checkpoint keeps the progress; see ``land_batch`` for copies and restarts.
     """
-    decoded = decode_trips(envelopes) if kind == "trips" else decode_weather(envelopes)
-    columns = BRONZE_TRIP_COLUMNS if kind == "trips" else BRONZE_WEATHER_COLUMNS
-    landed = (
-        decoded.withWatermark("kafka_ts", delay)
-        .dropDuplicates(["kafka_partition", "kafka_offset", "kafka_ts"])
-        .select(*columns)
+    return (
+        envelopes.writeStream.foreachBatch(lambda batch, _: land_batch(batch, kind, sink))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
-    writer = landed.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    return writer.trigger(availableNow=True).start(sink)
 
 
 DEDUP_COLUMNS = ["trip_id", "kafka_partition", "kafka_offset", "kafka_ts", "pickup_datetime", "fare_amount"]
@@ -86,6 +96,13 @@ def first_trip_copies(
     )
 
 
+def plausible_pickups(trips: DataFrame, max_clock_skew: str = "1 hour") -> DataFrame:
+    """Trips with a zone and a ``pickup_ts`` that isn't long after their message was published."""
+    timed = trips.withColumn("pickup_ts", iso_instant("pickup_datetime"))
+    latest = F.col("kafka_ts") + F.expr(f"interval {max_clock_skew}")
+    return timed.filter(F.col("pickup_zone_id").isNotNull() & (F.col("pickup_ts") <= latest))
+
+
 def zone_hour_activity(
     envelopes: DataFrame,
     sink: str,
@@ -95,6 +112,10 @@ def zone_hour_activity(
 ) -> StreamingQuery:
     """Live trip counts per pickup zone and event-time (pickup) hour.
 
+    A trip counts once in its hour, however many copies of its message arrive:
+    copies are first gathered by trip, which also splits an id that is sent over
+    and over between the tasks that read it.
+
     The watermark on pickup time bounds the state: an hour is emitted once
     the watermark passes its end, and trips arriving later than ``delay``
     after the newest pickup seen are dropped as late. Pickups more than
@@ -102,23 +123,11 @@ def zone_hour_activity(
     (a clock far in the future) and are left out, so they cannot drag the
     watermark forward.
     """
-    trips = decode_trips(envelopes).withColumn("pickup_ts", iso_instant("pickup_datetime"))
-    plausible = (
-        F.col("pickup_ts").isNotNull()
-        & F.col("pickup_zone_id").isNotNull()
-        & (F.col("pickup_ts") <= F.col("kafka_ts") + F.expr(f"interval {max_clock_skew}"))
-    )
-    counts = (
-        trips.filter(plausible)
-        .withWatermark("pickup_ts", delay)
-        .groupBy(F.window("pickup_ts", "1 hour").alias("w"), "pickup_zone_id")
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .select(
-            "pickup_zone_id",
-            F.col("w.start").alias("hour_start"),
-            F.col("w.end").alias("hour_end"),
-            F.col("trips").cast("long"),
-        )
+    trips = plausible_pickups(decode_trips(envelopes), max_clock_skew)
+    hour = F.window("pickup_ts", "1 hour").alias("w")
+    once = trips.withWatermark("pickup_ts", delay).groupBy(hour, "pickup_zone_id", "trip_id").agg(F.count(F.lit(1)).alias("copies"))
+    counts = once.groupBy("w", "pickup_zone_id").agg(F.count(F.lit(1)).alias("trips")).select(
+        "pickup_zone_id", F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "trips"
     )
     return (
         counts.writeStream.format("parquet")
@@ -129,15 +138,41 @@ def zone_hour_activity(
     )
 
 
+def correct_closed_hours(closed: DataFrame, bronze_trips: DataFrame) -> DataFrame:
+    """Zone hours that a stream has closed, with the trips that arrived after it did.
+
+    ``trips`` counts every trip of the hour that has landed by now, ``late_trips``
+    those that the live count missed. Hours of which all trips came late appear too,
+    up to the last closed hour.
+    """
+    hour = F.date_trunc("hour", "pickup_ts")
+    landed = plausible_pickups(bronze_trips).select("pickup_zone_id", hour.alias("hour_start"), "trip_id")
+    last = closed.agg(F.max("hour_start").alias("last"))
+    counts = (
+        landed.join(last, F.col("hour_start") <= F.col("last"))
+        .groupBy("pickup_zone_id", "hour_start", "trip_id")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy("pickup_zone_id", "hour_start")
+        .agg(F.count(F.lit(1)).alias("landed"))
+    )
+    live = closed.select("pickup_zone_id", "hour_start", "trips")
+    return counts.join(live, ["pickup_zone_id", "hour_start"], "left").select(
+        "pickup_zone_id",
+        "hour_start",
+        (F.col("hour_start") + F.expr("interval 1 hour")).alias("hour_end"),
+        F.col("landed").alias("trips"),
+        (F.col("landed") - F.coalesce("trips", F.lit(0))).alias("late_trips"),
+    )
+
+
 class SilverMaintainer:
     """``foreachBatch`` handlers keeping a silver table current as messages arrive.
 
-    Trip batches: messages already landed (same partition and offset) are
-    skipped, the rest are appended to bronze trips, then every pickup date the
-    batch touches is rebuilt, including the old date of a trip whose
-    correction moved it. Weather batches land in bronze weather and rebuild
-    the dates of the hours they report. Copies of a trip rank by topic
-    position, since each micro-batch has its own ingestion time.
+    Trip batches land in bronze trips, then every pickup date the batch touches is
+    rebuilt, including the old date of a trip whose correction moved it. Weather
+    batches land in bronze weather and rebuild the dates of the hours they report.
+    Copies of a trip rank by topic position, since each micro-batch has its own
+    ingestion time.
 
     Touched dates come from the batch itself, not from what was new in it, so
     a micro-batch replayed after a failure repairs the same dates again.
@@ -148,72 +183,21 @@ class SilverMaintainer:
         self.bronze_weather = bronze_weather
         self.silver = silver
 
-    @staticmethod
-    def _table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hadoop_path):
-            return None
-        return read_layer(spark, path).select(*columns)
-
-    def _land(self, batch: DataFrame, kind: str) -> DataFrame:
-        spark = batch.sparkSession
-        at = dt.datetime.now(dt.timezone.utc).isoformat()
-        if kind == "trips":
-            decoded, path, columns = decode_trips(batch, at), self.bronze_trips, BRONZE_TRIP_COLUMNS
-        else:
-            decoded, path, columns = decode_weather(batch, at), self.bronze_weather, BRONZE_WEATHER_COLUMNS
-        decoded = decoded.dropDuplicates(["kafka_partition", "kafka_offset"])
-        landed = self._table(spark, path, ["kafka_partition", "kafka_offset"])
-        fresh = decoded if landed is None else decoded.join(landed, ["kafka_partition", "kafka_offset"], "left_anti")
-        append_table(fresh.select(*columns), path, partition_by="ingestion_date")
-        return decoded
-
     def _rebuild(self, spark: SparkSession, dates: list[str]) -> None:
-        trips = self._table(spark, self.bronze_trips, BRONZE_TRIP_COLUMNS)
-        if not dates or trips is None:
-            return
-        weather = self._table(spark, self.bronze_weather, BRONZE_WEATHER_COLUMNS)
-        if weather is None:
-            weather = spark.createDataFrame([], _WEATHER_SCHEMA)
-        rebuilt = silver_trips(trips, weather, date=dates, by_position=True)
-        replace_dates(rebuilt, self.silver, "pickup_date", dates)
+        if dates:
+            trips, weather = read_bronze(spark, "trips", self.bronze_trips), read_bronze(spark, "weather", self.bronze_weather)
+            replace_dates(silver_trips(trips, weather, date=dates, by_position=True), self.silver, "pickup_date", dates)
 
     def on_trips(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = self._land(batch, "trips")
-        current = self._table(spark, self.silver, SILVER_TRIP_COLUMNS)
-        if current is None:
-            current = spark.createDataFrame([], "trip_id string, pickup_date date")
+        decoded = land_batch(batch, "trips", self.bronze_trips)
+        current = read_if_there(spark, self.silver, StructType.fromDDL("trip_id string, pickup_date date"))
         self._rebuild(spark, touched_dates(decoded, current))
 
     def on_weather(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = self._land(batch, "weather")
+        decoded = land_batch(batch, "weather", self.bronze_weather)
         hours = decoded.select(F.to_date(iso_instant("observation_time")).alias("d")).filter(F.col("d").isNotNull())
-        self._rebuild(spark, sorted(r["d"].isoformat() for r in hours.distinct().collect()))
-
-
-_WEATHER_SCHEMA = ", ".join(
-    f"{c} {t}"
-    for c, t in [
-        ("kafka_key", "string"),
-        ("kafka_partition", "int"),
-        ("kafka_offset", "bigint"),
-        ("kafka_ts", "timestamp"),
-        ("observation_time", "string"),
-        ("latitude", "double"),
-        ("longitude", "double"),
-        ("temperature_c", "double"),
-        ("precipitation_mm", "double"),
-        ("wind_speed_kmh", "double"),
-        ("weather_code", "int"),
-        ("ingested_at", "string"),
-        ("ingestion_date", "date"),
-        ("ingestion_ts", "timestamp"),
-    ]
-)
+        self._rebuild(batch.sparkSession, sorted(r["d"].isoformat() for r in hours.distinct().collect()))
 
 
 def keep_silver_current(

@@ -1,6 +1,8 @@
 """Streaming jobs: exactly-once landing across restarts, first-copy dedup, and
 a stream-maintained silver table equal to batch silver."""
 
+import datetime as dt
+import json
 import os
 
 import pyarrow.compute as pc
@@ -10,10 +12,18 @@ from pyspark.sql import functions as F
 
 from stormfare.operators.decode import decode_trips, decode_weather
 from stormfare.operators.silver import silver_trips
-from stormfare.schemas import SILVER_TRIP_COLUMNS
+from stormfare.plans.streams import topic_stream
+from stormfare.schemas import ENVELOPE, SILVER_TRIP_COLUMNS
 from stormfare.sources.layers import read_layer
 from stormfare.sources.topics import stream_topic
-from stormfare.streaming.jobs import first_trip_copies, keep_silver_current, land_messages, run_to_completion
+from stormfare.streaming.jobs import (
+    correct_closed_hours,
+    first_trip_copies,
+    keep_silver_current,
+    land_messages,
+    run_to_completion,
+    zone_hour_activity,
+)
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +94,6 @@ def test_stream_maintained_silver_equals_batch(spark, folder, small_dir):
 
 def test_zone_hour_counts_match_batch_for_closed_hours(spark, folder, topic):
     from stormfare.functions.time import iso_instant
-    from stormfare.streaming.jobs import zone_hour_activity
 
     os.makedirs(f"{folder}/in")
     pq.write_table(topic, f"{folder}/in/part-1.parquet")
@@ -96,7 +105,9 @@ def test_zone_hour_counts_match_batch_for_closed_hours(spark, folder, topic):
     )
     batch = {
         (r[0], r[1]): r[2]
-        for r in plausible.groupBy("pickup_zone_id", F.date_trunc("hour", "pickup_ts").alias("h")).count().collect()
+        for r in plausible.groupBy("pickup_zone_id", F.date_trunc("hour", "pickup_ts").alias("h"))
+        .agg(F.size(F.collect_set(F.coalesce("trip_id", F.lit("none")))))
+        .collect()
     }
     assert streamed, "closed hours are emitted"
     assert all(batch[key] == n for key, n in streamed.items())
@@ -106,3 +117,41 @@ def test_zone_hour_counts_match_batch_for_closed_hours(spark, folder, topic):
 
     closed = {k for k in batch if k[1] + dt.timedelta(hours=1) <= newest - dt.timedelta(hours=6)}
     assert closed <= set(streamed)
+
+
+def _message(trip, partition, offset, published, pickup="2026-03-04T10:15:00Z"):
+    value = json.dumps({"trip_id": trip, "pickup_datetime": pickup, "pickup_zone_id": 7})
+    return (trip.encode(), value.encode(), partition, offset, dt.datetime.fromisoformat(published))
+
+
+def _write(spark, rows, path):
+    spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_a_lagging_topic_partition_loses_nothing(spark, folder):
+    _write(spark, [_message(f"a{i}", 0, i, "2026-03-04T12:00:00") for i in range(5)], f"{folder}/in")
+    _land(spark, folder)
+    lagging = [_message(f"b{i}", 1, i, "2026-03-04T09:00:00") for i in range(5)]
+    _write(spark, [*lagging, lagging[0], _message("a0", 0, 0, "2026-03-04T12:00:00")], f"{folder}/in")
+    _land(spark, folder)
+    _land(spark, folder)
+    landed = sorted((r.kafka_partition, r.kafka_offset, r.trip_id) for r in read_layer(spark, f"{folder}/bronze").collect())
+    assert landed == [(0, i, f"a{i}") for i in range(5)] + [(1, i, f"b{i}") for i in range(5)]
+
+
+def test_a_trip_counts_once_and_late_trips_are_reported(spark, folder):
+    rows = [_message("hot", 0, i, "2026-03-04T10:20:00") for i in range(92)]
+    rows.append(_message("next day", 0, 100, "2026-03-05T12:00:00", "2026-03-05T11:59:00Z"))
+    _write(spark, rows, f"{folder}/trip_messages.parquet")
+    start = lambda: run_to_completion(zone_hour_activity(topic_stream(spark, folder, "trip_messages"), f"{folder}/out", f"{folder}/cp"))
+    start()
+    _write(spark, [_message("late", 0, 101, "2026-03-05T13:00:00")], f"{folder}/trip_messages.parquet")
+    start()
+    closed = read_layer(spark, f"{folder}/out")
+    assert [r.trips for r in closed.collect()] == [1]
+    corrected = correct_closed_hours(closed, decode_trips(spark.read.parquet(f"{folder}/trip_messages.parquet")))
+    assert [(r.trips, r.late_trips) for r in corrected.collect()] == [(2, 1)]
+
+
+def test_a_topic_stored_as_one_file_streams_too(spark, small_dir):
+    assert topic_stream(spark, small_dir, "weather_messages").isStreaming
