@@ -195,7 +195,8 @@ def score_documents(
     def score(batch: pa.RecordBatch) -> list:
         rows = texts(batch.column(2))
         counts = zip(*map(count_text, rows))
-        return [batch.column(0), batch.column(1), *map(list, counts), [shared.value.log_perplexity(t) for t in rows]]
+        known = shared.value
+        return [batch.column(0), batch.column(1), *map(list, counts), [known and known.log_perplexity(t) for t in rows]]
 
     ddl = (
         f"{id_col} {kinds[0]}, {lang_col} {kinds[1]}, n_words long, word_chars long, n_symbols long, "
