@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -96,3 +97,22 @@ def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], li
             yield from apply(True)
 
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, ddl)
+
+
+FILTER_BITS = 1 << 24
+
+
+def filter_bits(keys: DataFrame) -> np.ndarray:
+    """Whether any key has each remainder by ``FILTER_BITS``: a filter of fixed size, whatever the number of keys."""
+    slots = keys.select(F.pmod(F.col(keys.columns[0]), F.lit(FILTER_BITS)).cast("int").alias("slot"))
+    words = slots.selectExpr("slot div 32 AS word", "shiftleft(1L, slot % 32) AS bit")
+    rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    packed = np.zeros(FILTER_BITS // 32, np.uint32)
+    packed[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().astype(np.uint32)
+    return packed
+
+
+def may_be_among(values: np.ndarray, packed: np.ndarray) -> np.ndarray:
+    """False for values that are no key for certain."""
+    slot = np.mod(values, FILTER_BITS)
+    return (packed[slot // 32] >> (slot % 32).astype(np.uint32) & 1).astype(bool)

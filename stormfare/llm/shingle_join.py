@@ -8,8 +8,8 @@ The join is exact and never compares all pairs:
    of the first few shingles of both, so only sets that share such a shingle meet.
    How rare a shingle is comes from a table of counts of fixed size; the order is
    the same everywhere, so its precision matters for speed alone.
-3. Parities of 1,024 hashed parts bound from below how many shingles two sets
-   don't share. What is too far from all it meets is left out.
+3. Parities of hashed parts bound from below how many shingles two sets don't
+   share. What is too far from all it meets is left out.
 4. The rest meets in prefix trees. Sets that begin alike share the counting of
    their overlap, and a branch is left as soon as what remains of it is too short.
 
@@ -27,11 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormfare.llm.components import connected_components
-from stormfare.llm.rows import map_batches, map_groups, slices, stored, texts
-from stormfare.llm.shingles import mix, shingle_set
+from stormfare.llm.rows import filter_bits, map_batches, map_groups, may_be_among, slices, stored, texts
+from stormfare.llm.shingles import mix, shingle_hashes, shingle_set
 
 SLOTS = 1 << 16
-PARITIES = 1_024
 BLOCK_SETS = 1_000
 STEP = 64
 
@@ -42,13 +41,13 @@ def least_overlap(percent: int, sizes: np.ndarray | int) -> np.ndarray | int:
 
 
 def count_slots(docs: DataFrame, text_col: str, width: int) -> np.ndarray:
-    """How many documents have a shingle in each of ``SLOTS`` hash slots, counted per shingle."""
+    """How many shingles of all documents fall into each of ``SLOTS`` hash slots."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(SLOTS, np.int64)
         for part in slices(batches):
             for text in texts(part.column(0)):
-                np.add.at(found, (shingle_set(text, width) & np.uint64(SLOTS - 1)).astype(np.int64), 1)
+                np.add.at(found, (shingle_hashes(text, width) & np.uint64(SLOTS - 1)).astype(np.int64), 1)
         slot = np.flatnonzero(found)
         yield pa.RecordBatch.from_pydict({"slot": slot.astype(np.int32), "n": found[slot]})
 
@@ -66,26 +65,51 @@ def first_shingles(found: np.ndarray, slots: np.ndarray, percent: int) -> np.nda
 
 
 def parities(found: np.ndarray) -> bytes:
-    """For each hashed part, whether the set has an odd number of shingles there."""
-    parts = (mix(found + np.uint64(1)) % np.uint64(PARITIES)).astype(np.int64)
-    return np.packbits(np.bincount(parts, minlength=PARITIES) & 1).tobytes()
+    """For each hashed part of the set, whether it has an odd number of shingles.
+
+    There is a part or more for each shingle, always a power of two, so that the
+    parities of a larger set can be folded to compare with those of a smaller one.
+    """
+    parts = max(64, 1 << (len(found) - 1).bit_length()) if len(found) else 64
+    part = (mix(found + np.uint64(1)) & np.uint64(parts - 1)).astype(np.int64)
+    return np.packbits(np.bincount(part, minlength=parts) & 1).tobytes()
+
+
+def fold(bits: np.ndarray, words: int) -> np.ndarray:
+    """Parities of fewer parts, ``words`` times 64."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, words), axis=0)
 
 
 def may_link(group: pa.Table, percent: int) -> list:
     """Members that can link to another one by their sizes and parities."""
     size = group.column("size").to_numpy()
-    bits = np.frombuffer(b"".join(group.column("parities").to_pylist()), np.uint64).reshape(len(size), -1)
+    bits = [np.frombuffer(b, np.uint64) for b in group.column("parities").to_pylist()]
+    if len(bits) == 2:  # most groups are pairs
+        words, both = min(map(len, bits)), int(size.sum())
+        apart = int(np.bitwise_count(fold(bits[0], words) ^ fold(bits[1], words)).sum())
+        if apart > both - 2 * least_overlap(percent, both):
+            return []
+        return [group.column(c).to_numpy() for c in ("shingle", "a", "b", "rep")]
+    length = np.array([len(b) for b in bits])
+    # Linked sets differ too little in size to be more than one doubling apart.
+    levels = {}
+    for words in np.unique(length):
+        members = np.flatnonzero(length >= words)
+        members = members[length[members] <= 4 * words]
+        levels[int(words)] = members, np.array([fold(bits[i], words) for i in members])
     near = np.zeros(len(size), bool)
     for i in range(len(size)):
         if near[i]:
             continue
-        both = size + size[i]
-        apart = np.bitwise_count(bits ^ bits[i]).sum(axis=1)
-        partners = apart <= both - 2 * least_overlap(percent, both)
-        partners[i] = False
-        if partners.any():
-            near |= partners
-            near[i] = True
+        for words in (int(length[i]), int(length[i]) // 2):
+            if words not in levels:
+                continue
+            members, folded = levels[words]
+            both = size[members] + size[i]
+            apart = np.bitwise_count(folded ^ fold(bits[i], words)).sum(axis=1)
+            partners = members[(apart <= both - 2 * least_overlap(percent, both)) & (members != i)]
+            if len(partners):
+                near[partners] = near[i] = True
     return [group.column(c).to_numpy()[near] for c in ("shingle", "a", "b", "rep")]
 
 
@@ -201,32 +225,56 @@ def link_documents(
     )
     keys = ["size", "key_a", "key_b"]
     equal = stored(sets.where("size > 0").groupBy(*keys).agg(F.min("id").alias("rep")), "equal-sets")
-    reps = sets.join(equal.withColumnRenamed("rep", "id"), [*keys, "id"], "left_semi").withColumnRenamed("id", "rep")
 
+    # Shingles among the first ones of different sets. Most have only one, and a filter of
+    # fixed size keeps nearly all of those from being shuffled again.
+    entries = sets.select("key_a", F.explode("first").alias("shingle"))
+    common = stored(
+        entries.groupBy("shingle").agg(F.min("key_a").alias("x"), F.max("key_a").alias("y")).where("x < y").select("shingle"),
+        "common-shingles",
+    )
+    is_common = docs.sparkSession.sparkContext.broadcast(filter_bits(common))
+
+    def pick(batch: pa.RecordBatch) -> list:
+        first = batch.column(1)
+        shingle = first.flatten().to_numpy()
+        rep = np.repeat(batch.column(0).to_numpy(), first.value_lengths().to_numpy())
+        here = may_be_among(shingle, is_common.value)
+        return [pa.array(rep[here]), pa.array(shingle[here])]
+
+    picked = map_batches(sets.select("id", "first").where("size > 0"), pick, "rep long, shingle long")
+    members = stored(picked.join(common, "shingle").join(equal.select("rep"), "rep", "left_semi"), "common-members")
     # Shingles that the same documents share would show the same again: one of them is enough.
-    entries = reps.select("rep", F.explode("first").alias("shingle"))
+    who = F.pmod(F.xxhash64("rep"), F.lit(1 << 31))
+    same = ["n", "who", "least", "most"]
     lists = (
-        entries.groupBy("shingle")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("who"))
+        members.groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(who).alias("who"), F.min("rep").alias("least"), F.max("rep").alias("most"))
         .where("n > 1")
-        .groupBy("n", "who")
+        .groupBy(*same)
         .agg(F.min("shingle").alias("shingle"))
         .select("shingle", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
     )
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     meetings = (
-        entries.join(lists, "shingle")
+        members.join(lists, "shingle")
         .select("rep", "shingle", block.alias("own"), other.alias("other"))
         .select("rep", "shingle", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-        .join(reps.select("rep", "size", "parities"), "rep")
+        .join(sets.select(F.col("id").alias("rep"), "size", "parities"), "rep")
     )
     place = ["shingle", "a", "b"]
     near = stored(
         map_groups(meetings, place, lambda g: may_link(g, percent), "shingle long, a int, b int, rep long"), "near-sets"
     )
     wanted = near.select("rep").distinct()
-    written = stored(rows.join(wanted, F.col("id") == F.col("rep")).select("rep", "text"), "near-texts")
+    is_wanted = docs.sparkSession.sparkContext.broadcast(filter_bits(wanted))
+
+    def read(batch: pa.RecordBatch) -> list:
+        here = pa.array(may_be_among(batch.column(0).to_numpy(), is_wanted.value))
+        return [column.filter(here) for column in batch.columns]
+
+    written = stored(map_batches(rows, read, "rep long, text string").join(wanted, "rep", "left_semi"), "near-texts")
 
     def link(members: DataFrame) -> DataFrame:
         found = map_groups(members.join(written, "rep"), place, lambda g: link_group(g, width, percent), "node long, near long")

@@ -13,9 +13,7 @@ _random = np.random.default_rng(20_240_229)
 # A random number for each byte; capitals share those of small letters, white space has none.
 _VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _VALUES[65:91] = _VALUES[97:123]
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
-_VALUES[_IS_SPACE] = 0
+_VALUES[[32, 9, 10, 11, 12, 13]] = 0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,26 +46,33 @@ def word_hashes(text: str) -> np.ndarray:
     found = []
     for block in _blocks(text.encode("utf-8", "replace")):
         codes = np.frombuffer(block, np.uint8)
-        in_word = ~_IS_SPACE[codes]
+        values = _VALUES[codes]
+        in_word = values != 0
         starts = np.flatnonzero(in_word[1:] & ~in_word[:-1]) + 1
         if in_word[0]:
             starts = np.concatenate([[0], starts])
         if not len(starts):
             continue
         lengths = np.diff(starts, append=len(codes))
-        place = np.arange(starts[0], len(codes)) - np.repeat(starts, lengths)
+        place = np.arange(starts[0], len(codes), dtype=np.int32) - np.repeat(starts.astype(np.int32), lengths)
         powers = _POWERS if lengths.max() <= len(_POWERS) else _powers(int(lengths.max()))
-        found.append(mix(np.add.reduceat(_VALUES[codes[starts[0] :]] * powers[place], starts - starts[0])))
+        found.append(mix(np.add.reduceat(values[starts[0] :] * powers[place], starts - starts[0])))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def shingle_set(text: str, width: int) -> np.ndarray:
-    """Sorted hashes of the distinct shingles of ``width`` words; fewer words make one shingle of all."""
+def shingle_hashes(text: str, width: int) -> np.ndarray:
+    """Hashes of all shingles of ``width`` words in order; fewer words make one shingle of all."""
     words = word_hashes(text)
     if not len(words):
         return words
     width = min(width, len(words))
     total = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
-        total = mix(total * _STEP + words[i : len(words) - width + 1 + i])
-    return np.unique(total)
+        total = total * _STEP + words[i : len(words) - width + 1 + i]
+    return mix(total)
+
+
+def shingle_set(text: str, width: int) -> np.ndarray:
+    """Sorted hashes of the distinct shingles of ``width`` words."""
+    found = np.sort(shingle_hashes(text, width))
+    return found[np.diff(found, prepend=found[:1] ^ np.uint64(1)) != 0]
