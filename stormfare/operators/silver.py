@@ -58,8 +58,9 @@ def latest_trips_on_dates(valid: DataFrame, dates: Sequence[str | dt.date], by_p
     position and ingestion time; copies of one landed message count once.
     """
     latest = latest_trips(valid.select("trip_id", *POSITION, "pickup_date"), by_position)
-    wanted = _on_dates(latest, dates).select(*POSITION)
-    return _on_dates(valid, dates).join(wanted, POSITION, "left_semi").dropDuplicates(POSITION)
+    wanted = _on_dates(latest, dates).select(*(F.col(c).alias(f"_{c}") for c in POSITION))
+    same = [F.col(c) == F.col(f"_{c}") for c in POSITION]
+    return latest_by_key(_on_dates(valid, dates).join(wanted, same, "left_semi"), POSITION, [F.col("trip_id")])
 
 
 def hourly_weather(bronze_weather: DataFrame) -> DataFrame:
