@@ -2,6 +2,8 @@
 
 A page becomes a row of text blocks. What a block's containers, links and
 sentences say about it gives two costs: one for keeping it, one for dropping it.
+No single sign decides: a container named after a sidebar may hold the whole
+page, so such a mark counts less the more of the page's prose it holds.
 Neighbouring blocks pay a cost when they are treated differently, a higher one
 when they stand in the same container. The cheapest labelling of the whole page
 is a minimum cut between content and boilerplate, found by maximum flow. So a
@@ -41,6 +43,8 @@ INLINE = frozenset(
 SPACED = frozenset("br td th img input hr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BOILERPLATE_TAGS = frozenset("aside button dialog fieldset footer form head label menu nav".split())
+# Of these, the ones that never hold a page's body.
+SECTION_TAGS = BOILERPLATE_TAGS - {"form", "fieldset"}
 CONTENT_TAGS = frozenset(["article", "main"])
 # Blocks that hold no other block, so that a missing end doesn't matter.
 LEAF_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
@@ -52,10 +56,13 @@ BOILERPLATE_WORDS = frozenset(
 )
 BOILERPLATE_BEGINNINGS = ("advert", "comment", "cookie", "navigation", "newsletter", "recommend", "sidebar")
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+# ``has-sidebar`` tells what else is inside, not what the element is.
+ABOUT_OTHERS = frozenset("has no with without".split())
 
-# Costs. A container's mark outweighs the neighbours; text and links decide where none has one.
-MARKED = 12.0
-IN_CONTENT = 8.0
+# Costs. Long prose between content blocks can outweigh a mark, and links can outweigh an article around them.
+MARKED = 3.2
+IN_CONTENT = 2.0
+LINKED = 5.5
 NEIGHBOUR = 0.4
 SAME_CONTAINER = 1.2
 
@@ -65,47 +72,75 @@ class Block:
     text: str
     linked: float
     container: int
-    mark: str
+    heading: bool
 
 
 @dataclass
-class Open:
-    """An element that is open: its tag, its number and the strongest mark on it or around it."""
+class Element:
+    """A container: its tag, the one around it, its own mark and the characters of text in it, without links and sections."""
 
     tag: str
-    number: int
+    outer: int
     mark: str
+    prose: int = 0
 
 
-def mark_of(tag: str, rest: str, outer: str) -> str:
-    """``boilerplate``, ``content`` or nothing: boilerplate holds for all that is inside it."""
-    if outer == "boilerplate" or tag in BOILERPLATE_TAGS or HIDDEN.search(rest):
+def mark_of(tag: str, rest: str) -> str:
+    """What an element says about itself: ``section``, ``boilerplate``, ``content`` or nothing."""
+    if tag in SECTION_TAGS:
+        return "section"
+    if tag in BOILERPLATE_TAGS or HIDDEN.search(rest):
         return "boilerplate"
-    if tag in CONTENT_TAGS:
-        return "content"
-    if tag == "header":
-        return outer or "boilerplate"
     if tag in ("html", "body") or "=" not in rest:
-        return outer
-    words = {w for _, value in ATTRIBUTE.findall(rest) for w in LETTERS.findall(value.lower())}
+        return "content" if tag in CONTENT_TAGS else ""
+    names = [LETTERS.findall(n) for _, value in ATTRIBUTE.findall(rest) for n in value.lower().split()]
+    words = {w for name in names if name and name[0] not in ABOUT_OTHERS for w in name}
     if words & BOILERPLATE_WORDS or any(w.startswith(BOILERPLATE_BEGINNINGS) for w in words):
         return "boilerplate"
-    return "content" if words & CONTENT_WORDS else outer
+    return "content" if tag in CONTENT_TAGS or words & CONTENT_WORDS else ""
+
 
+def weigh(elements: list[Element]) -> list[float]:
+    """What the marks on and around each element add to the cost of dropping its text.
 
-def split_blocks(page: str) -> list[Block]:
-    """Text blocks of a page in order, without scripts, styles, comments and markup."""
+    The strongest boilerplate mark holds for all inside it, up to a ``main`` or
+    the page's longest ``article``. Other articles in it are teasers or comments.
+    """
+    whole = max(1, elements[0].prose)
+    longest = max((e.prose for e in elements if e.tag == "article" and e.mark == "content"), default=0)
+    weights = [0.0]
+    for element in elements[1:]:
+        outer = weights[element.outer]
+        if element.mark == "section" or (element.tag == "header" and not element.mark and outer <= 0):
+            weights.append(-MARKED)
+        elif element.mark == "boilerplate":
+            # Full up to four fifths of the page's prose, nothing for all of it.
+            weights.append(min(outer, 0.0, -MARKED * min(1.0, 5 * (1 - element.prose / whole))))
+        elif element.tag == "main" or (element.tag == "article" and element.prose == longest):
+            weights.append(IN_CONTENT)
+        elif element.mark == "content":
+            weights.append(min(IN_CONTENT, outer + IN_CONTENT) if outer > -MARKED else outer)
+        else:
+            weights.append(outer)
+    return weights
+
+
+def split_blocks(page: str) -> tuple[list[Block], list[Element]]:
+    """Text blocks of a page in order, without scripts, styles, comments and markup, and their containers."""
     blocks: list[Block] = []
     parts: list[str] = []
-    linked = at = number = 0
+    linked = at = 0
     links = 0
-    stack = [Open("", 0, "")]
+    heading = False
+    elements = [Element("", 0, "")]
+    stack = [0]
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, min(1.0, linked / len(text)), stack[-1].number, stack[-1].mark))
+            blocks.append(Block(text, min(1.0, linked / len(text)), stack[-1], heading))
+            elements[stack[-1]].prose += max(0, len(text) - linked)
         parts.clear()
         linked = 0
 
@@ -124,25 +159,32 @@ def split_blocks(page: str) -> list[Block]:
         if tag in INLINE or tag in SPACED:
             continue
         flush()
+        heading = tag in ("h1", "h2") and not token["close"]
         if token["close"]:
-            place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
+            place = next((i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].tag == tag), 0)
             if place:
                 del stack[place:]
         elif tag not in EMPTY and tag not in LEAF_TAGS:
-            number += 1
-            stack.append(Open(tag, number, mark_of(tag, token["rest"], stack[-1].mark)))
+            elements.append(Element(tag, stack[-1], mark_of(tag, token["rest"])))
+            stack.append(len(elements) - 1)
     parts.append(page[at:])
     flush()
-    return blocks
+    for element in reversed(elements[1:]):
+        if element.mark != "section":
+            elements[element.outer].prose += element.prose
+    return blocks, elements
 
 
-def costs(block: Block) -> float:
-    """What dropping the block costs more than keeping it; below 0, keeping costs more."""
-    if block.mark == "boilerplate":
-        return -MARKED
+def costs(block: Block, weight: float) -> float:
+    """What dropping the block costs more than keeping it; below 0, keeping costs more.
+
+    ``weight`` is the part of its containers. A line that is mostly links leads
+    elsewhere, unless it is a heading, which often links to its own page.
+    """
     words = block.text.count(" ") + 1
-    own = min(3.0, words / 8) * (1 - 2 * block.linked) + 0.5 * block.text.endswith((".", "!", "?", "…")) - 1.0
-    return own + (IN_CONTENT if block.mark == "content" else 0.0)
+    own = min(3.0, words / 8) * (1 - block.linked) + 0.5 * block.text.endswith((".", "!", "?", "…")) - 1.0
+    leads_away = 0.0 if block.heading else min(1.0, max(0.0, 5 * block.linked - 2))
+    return own + weight - LINKED * leads_away
 
 
 @dataclass
@@ -209,8 +251,9 @@ class Cut:
 
 def main_text(page: str) -> str:
     """The page's content blocks, one a line."""
-    blocks = split_blocks(page)
-    cut = Cut([costs(b) for b in blocks])
+    blocks, elements = split_blocks(page)
+    weights = weigh(elements)
+    cut = Cut([costs(b, weights[b.container]) for b in blocks])
     last_in: dict[int, int] = {}
     for i, block in enumerate(blocks):
         if i:

@@ -137,6 +137,37 @@ def test_main_text(spark):
     assert got[2] == got[3] == ""
 
 
+# Made-up parts of pages.
+STORY = (
+    "<h1>Rain returns</h1><p>The rain came back on Monday after three dry weeks, and the river rose by a metre.</p>"
+    "<p>Nobody was hurt.</p><p>Roads reopened on Tuesday and trains ran again, though slowly, said the operator.</p>"
+)
+STORY_TEXT = (
+    "Rain returns\nThe rain came back on Monday after three dry weeks, and the river rose by a metre.\n"
+    "Nobody was hurt.\nRoads reopened on Tuesday and trains ran again, though slowly, said the operator."
+)
+COMMENTS = "<div class=comments><article class=comment><p>First! What a long and thoughtful comment this is, dear readers.</p></article></div>"
+FOOTER = "<footer>All the rain there is.</footer>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><form action=/>{STORY}</form>{FOOTER}",
+        f"<body><form action=/><nav><a href=/>Home</a></nav><article>{STORY}</article>{COMMENTS}{FOOTER}</form>",
+        f'<div class="content has-sidebar">{STORY}</div>{FOOTER}',
+        f'<div class="page with-comments">{STORY}{COMMENTS}</div>{FOOTER}',
+        f"<div class=sidebar-right>{STORY}</div>{FOOTER}",
+        f"<div class=search-page><article>{STORY}</article></div>{COMMENTS * 3}",
+        f"<article>{STORY}</article><aside><article><p>Snow may follow the rain next week, say those who know.</p></article></aside>",
+        "<article>" + STORY.replace("<p>Nobody", "<p>Read more: <a href=/x>Snow closes the northern roads</a></p><p>Nobody") + "</article>",
+        "<article>" + STORY.replace("<p>Nobody", "<div>Buy <a href=/x>umbrellas in all colours</a></div><p>Nobody") + "</article>",
+    ],
+)
+def test_marks_on_containers_do_not_decide_alone(page):
+    assert page_text.main_text(page) == STORY_TEXT
+
+
 def test_archives_round_trip(spark, folder):
     same, short = "<p>" + "same " * 40, "short"
     rows = [(5, "http://a/ü x", same), (3, None, same), (9, "u", same), (1, "u", short), (2, "u", short), (4, "u", None), (6, "u", "é\r\n\r\n" * 50)]
