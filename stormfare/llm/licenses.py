@@ -42,38 +42,31 @@ NOTICE_PHRASES = {
 }
 TAG = "spdx license identifier"
 
-# Identifiers in licence expressions, in lower case, with their labels.
+# Identifiers in licence expressions, in lower case and without what says which versions hold, with their labels.
 IDENTIFIERS = {
     "0bsd": "bsd",
-    "agpl-3.0": "agpl",
-    "agpl-3.0-only": "agpl",
-    "agpl-3.0-or-later": "agpl",
     "apache-2.0": "apache-2",
-    "bsd-2-clause": "bsd",
-    "bsd-3-clause": "bsd",
     "bsl-1.0": "boost",
-    "cc-by-4.0": "cc-by",
-    "cc-by-nc-4.0": "cc-by-nc",
-    "cc-by-nd-4.0": "cc-by-nd",
-    "cc-by-sa-4.0": "cc-by-sa",
-    "cc0-1.0": "cc0",
     "epl-2.0": "epl-2",
-    "gpl-2.0": "gpl",
-    "gpl-2.0-only": "gpl",
-    "gpl-2.0-or-later": "gpl",
-    "gpl-3.0": "gpl",
-    "gpl-3.0-only": "gpl",
-    "gpl-3.0-or-later": "gpl",
-    "isc": "isc",
-    "lgpl-2.1-only": "lgpl",
-    "lgpl-2.1-or-later": "lgpl",
-    "lgpl-3.0-only": "lgpl",
-    "lgpl-3.0-or-later": "lgpl",
-    "mit": "mit",
     "mpl-2.0": "mpl-2",
     "unlicense": "public-domain",
-    "zlib": "zlib",
 }
+# Families by the beginning of their identifiers; the first that fits counts. All others are labels themselves.
+FAMILIES = {
+    "agpl-": "agpl",
+    "bsd-": "bsd",
+    "cc-by-nc-": "cc-by-nc",
+    "cc-by-nd-": "cc-by-nd",
+    "cc-by-sa-": "cc-by-sa",
+    "cc-by-": "cc-by",
+    "cc0-": "cc0",
+    "gpl-": "gpl",
+    "lgpl-": "lgpl",
+}
+# Identifiers without a digit that are licences wherever they stand.
+PLAIN_IDENTIFIERS = frozenset(["isc", "mit", "unlicense", "zlib"])
+# What a tag says when it names no licence.
+NO_LICENCE = frozenset(["none", "noassertion"])
 
 # How far a licence restricts reuse: 0 not at all, 1 no reuse. Labels not named here: 0.1.
 RESTRICTION = {
@@ -89,9 +82,24 @@ RESTRICTION = {
     "cc-by-nd": 0.9,
     "all-rights-reserved": 1.0,
 }
+# The same for labels that are identifiers, by their beginning.
+RESTRICTION_BEGINNINGS = {
+    "cddl-": 0.4,
+    "epl-": 0.4,
+    "mpl-": 0.4,
+    "gfdl-": 0.6,
+    "eupl-": 0.7,
+    "osl-": 0.7,
+    "sspl-": 0.9,
+    "busl-": 0.9,
+}
 
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
-EXPRESSION_TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9][A-Za-z0-9.+-]*)")
+EXPRESSION_TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9][A-Za-z0-9.+-]*(?::LicenseRef-[A-Za-z0-9.-]+)?)")
+VERSIONED = re.compile(r"(?=.*[a-z])(?:[a-z].*\d|\d.*-.*\d|0bsd)")
+VERSION_RANGE = re.compile(r"(?:\+|-only|-or-later)$")
+# What follows an expression's last or inner identifier: an operator, a bracket, or the end of the line or comment.
+AFTER_IDENTIFIER = re.compile(r"[ \t]*(?:\)|(?:and|or|with)\b|\*/|-->|[\"'#]|[\r\n]|\Z)", re.IGNORECASE)
 TAG_IN_TEXT = re.compile(r"SPDX-License-Identifier[ \t]*:", re.IGNORECASE)
 
 # Word bytes stay, capitals become small, all else separates words.
@@ -101,7 +109,29 @@ _WORDS = bytes(
 
 
 def restriction(label: str) -> float:
-    return RESTRICTION.get(label, 0.1)
+    if label in RESTRICTION:
+        return RESTRICTION[label]
+    return next((r for beginning, r in RESTRICTION_BEGINNINGS.items() if label.startswith(beginning)), 0.1)
+
+
+def label_of(identifier: str) -> str:
+    """The label of an identifier in lower case, whatever versions it allows."""
+    name = VERSION_RANGE.sub("", identifier)
+    return IDENTIFIERS.get(name) or next((label for beginning, label in FAMILIES.items() if name.startswith(beginning)), name)
+
+
+def is_identifier(text: str, token: re.Match, operator: str) -> bool:
+    """Whether a token names a licence, known or not, rather than being a word of prose.
+
+    A name with a version does. A plain word (``Ruby``) does if the expression
+    goes on or the line ends after it, and no small ``and`` or ``or`` precedes it.
+    """
+    word = token[1].lower().rstrip(".")
+    if word in NO_LICENCE:
+        return False
+    if VERSION_RANGE.sub("", word) in PLAIN_IDENTIFIERS or VERSIONED.match(word) or word.startswith(("licenseref-", "documentref-")):
+        return True
+    return word not in PRECEDENCE and not operator.islower() and token[1][-1] != "." and bool(AFTER_IDENTIFIER.match(text, token.end()))
 
 
 def read_expression(text: str, start: int = 0) -> list[str]:
@@ -113,20 +143,20 @@ def read_expression(text: str, start: int = 0) -> list[str]:
     """
     output: list[str] = []
     operators: list[str] = []
-    wants_licence, at = True, start
+    wants_licence, at, written = True, start, ""
     while token := EXPRESSION_TOKEN.match(text, at):
         word = token[1].lower().rstrip(".")
         previous = operators[-1] if operators else ""
         if wants_licence and word == "(":
             operators.append(word)
-        elif wants_licence and (word in IDENTIFIERS or word.startswith("licenseref-") or previous == "with"):
+        elif wants_licence and (previous == "with" or is_identifier(text, token, written)):
             output.append(word)
             wants_licence = False
         elif not wants_licence and word in PRECEDENCE:
             while operators and PRECEDENCE.get(operators[-1], 0) >= PRECEDENCE[word]:
                 output.append(operators.pop())
             operators.append(word)
-            wants_licence = True
+            wants_licence, written = True, token[1]
         elif not wants_licence and word == ")" and "(" in operators:
             while (top := operators.pop()) != "(":
                 output.append(top)
@@ -145,7 +175,7 @@ def evaluate(postfix: list[str]) -> tuple[frozenset[str], float]:
     stack: list[tuple[frozenset[str], float]] = []
     for token in postfix:
         if token not in PRECEDENCE:
-            label = IDENTIFIERS.get(token, token)
+            label = label_of(token)
             stack.append((frozenset([label]), restriction(label)))
             continue
         right, left = stack.pop(), stack.pop()

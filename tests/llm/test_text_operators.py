@@ -82,6 +82,15 @@ def test_encoding_rows(spark):
         ("(MIT OR GPL-2.0", {"mit", "gpl"}, 0.1),
         ("((", set(), 0.0),
         ("nothing known", set(), 0.0),
+        ("LGPL-2.1+", {"lgpl"}, 0.5),
+        ("Artistic-2.0 OR MIT", {"artistic-2.0", "mit"}, 0.1),
+        ("MIT AND LGPL-2.1", {"mit", "lgpl"}, 0.5),
+        ("(GPL-2.0+ AND CC-BY-SA-3.0) OR MPL-1.1", {"gpl", "cc-by-sa", "mpl-1.1"}, 0.4),
+        ("Ruby OR BSD-2-Clause */", {"ruby", "bsd"}, 0.1),
+        ("curl\nint main", {"curl"}, 0.1),
+        ("DocumentRef-a:LicenseRef-b AND MIT", {"documentref-a:licenseref-b", "mit"}, 0.1),
+        ("MIT and more", {"mit"}, 0.1),
+        ("NOASSERTION", set(), 0.0),
     ],
 )
 def test_licence_expressions(expression, labels, restriction):
