@@ -1,13 +1,16 @@
-"""Quality rules: simple counts of a text, and the perplexity of its characters.
-
-An n-gram model of all texts, with modified Kneser-Ney smoothing, gives each
-text its perplexity. Texts far below what is usual in their language repeat or
-shout; texts far above are tables, codes or noise. Both are rejected.
-
-The model reads UTF-8 bytes folded to 64 symbols, four at a time. Words would
-make a model that grows with the corpus; this one has at most 64^4 n-grams (200
-MB) and a few thousand to a million in practice, so it can be broadcast. Spark
-counts the n-grams of all texts: each task adds up its own first.
+"""Quality rules: simple counts of a text, and the perplexity of its words.
+
+Two models of all texts give each text its perplexity. One spells: an n-gram
+model of characters with modified Kneser-Ney smoothing. The other knows which
+word follows which, and grows with the texts. Texts whose spelling is far below
+what is usual in their language repeat or shout; far above are tables, codes and
+noise. Both are rejected, and so are texts whose words follow each other in no
+usual order. Well-known words are no fault: copies of a text are left to others.
+
+The spelling model reads UTF-8 bytes folded to 64 symbols, four at a time. It
+has at most 64^4 n-grams (200 MB) and a few thousand to a million in practice,
+so it can be broadcast. Of the word pairs, only the most frequent are; texts
+look up the others by a join.
 """
 
 from __future__ import annotations
@@ -21,13 +24,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormfare.llm.rows import map_batches, slices, stored, texts
+from stormfare.llm.rows import filter_bits, map_batches, may_be_among, slices, stored, texts
 
 ORDER = 4
 BITS = 6
 SPACES = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
 
+# How much of a word's probability comes from the word before it; its spelling gives the rest.
+PAIR_SHARE = 0.3
+# Word pairs that are broadcast, at 12 bytes each.
+FREQUENT_PAIRS = 4_000_000
+COUNTED_BYTES = 16 << 20
+
 # 1-26 letters, 27 capitals, 28 digits, 29 line ends, 30 other spaces, 31-47 ASCII marks,
 # 48-63 bytes of other characters. 0 stands before the text begins.
 _FOLD = np.array(
@@ -55,6 +64,101 @@ def ngrams(text: str) -> np.ndarray:
     return found
 
 
+_SPACE = np.isin(np.arange(256), list(SPACES))
+_PLACES = np.cumprod(np.full(256, 0x9E3779B97F4A7C15, np.uint64))
+
+
+def word_codes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A text's words as hashes of 32 bits, never 0, and each byte's place in a word: word starts and a mask of spaces."""
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    space = _SPACE[data]
+    begins = ~space & np.concatenate([[True], space[:-1]])[: len(data)]
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return np.zeros(0, np.uint64), starts, space
+    at = np.arange(len(data))
+    place = at - np.maximum.accumulate(np.where(begins, at, 0))
+    hashed = np.add.reduceat(np.where(space, 0, (data + np.uint64(1)) * _PLACES[place & 255]), starts)
+    hashed = (hashed ^ hashed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return np.maximum(hashed >> np.uint64(32), np.uint64(1)), starts, space
+
+
+def word_pairs(words: np.ndarray) -> np.ndarray:
+    """Each word with the one before it, which takes the upper 32 bits."""
+    before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])[: len(words)]
+    return (before << np.uint64(32) | words).view(np.int64)
+
+
+def count_pairs(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``pair, n, before``: how often each word pair occurs, and a bit for each kind of word before it.
+
+    A pair whose second word is 0 counts all pairs with its first word.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, COUNTED_BYTES):
+            found, bits = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for text in texts(part.column(0)):
+                pairs = word_pairs(word_codes(text)[0])
+                found.append(pairs)
+                earlier = np.concatenate([np.zeros(1, np.int64), pairs[:-1]])[: len(pairs)]
+                bits.append(np.uint64(1) << (earlier.view(np.uint64) >> np.uint64(32) & np.uint64(63)))
+            pairs, seen = np.concatenate(found), np.concatenate(bits)
+            if not len(pairs):
+                continue
+            order = np.argsort(pairs)
+            pairs, starts, n = np.unique(pairs[order], return_index=True, return_counts=True)
+            firsts, of = np.unique(pairs >> 32 << 32, return_inverse=True)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "pair": np.concatenate([pairs, firsts]),
+                    "n": np.concatenate([n, np.bincount(of, n).astype(np.int64)]),
+                    "before": np.concatenate([np.bitwise_or.reduceat(seen[order], starts).view(np.int64), np.zeros(len(firsts), np.int64)]),
+                }
+            )
+
+    counted = docs.select(text_col).mapInArrow(count, "pair long, n long, before long")
+    return counted.groupBy("pair").agg(F.sum("n").alias("n"), F.bit_or("before").alias("before"))
+
+
+def known_pairs(counted: DataFrame) -> DataFrame:
+    """``pair, n, log_p``: pairs that stand after different words, with the second word's probability after the first.
+
+    Copies of a text repeat their pairs after the same words, so that they don't
+    make each other likely. The occurrence that is looked up doesn't count.
+    """
+    is_total = F.expr("pair & 4294967295") == 0
+    rows = stored(counted.where((is_total & (F.col("n") > 1)) | (F.bit_count("before") > 1)), "word-pairs")
+    totals = rows.where(is_total).select(F.shiftright("pair", 32).alias("first"), F.col("n").alias("total"))
+    pairs = rows.where(~is_total).withColumn("first", F.shiftright("pair", 32))
+    return pairs.join(totals, "first").select("pair", "n", F.log((F.col("n") - 1) / (F.col("total") - 1)).cast("float").alias("log_p"))
+
+
+@dataclass
+class WordPairs:
+    """The most frequent word pairs, sorted, with their log probabilities, and a filter of all others."""
+
+    pairs: np.ndarray
+    log_p: np.ndarray
+    others: np.ndarray | None
+
+
+def split_pairs(known: DataFrame) -> tuple[WordPairs, DataFrame | None]:
+    """The pairs to broadcast and those to look up by a join, if any are left."""
+    sizes = sorted(((r.n, r["count"]) for r in known.groupBy("n").count().collect()), reverse=True)
+    room, least = FREQUENT_PAIRS, 0
+    for n, pairs in sizes:
+        room -= pairs
+        if room < 0:
+            least = n + 1
+            break
+    rows = known.where(F.col("n") >= least).select("pair", "log_p").toArrow()
+    pairs, log_p = (rows.column(c).to_numpy() for c in ("pair", "log_p"))
+    order = np.argsort(pairs)
+    others = known.where(F.col("n") < least).select("pair", "log_p") if least else None
+    return WordPairs(pairs[order], log_p[order], None if others is None else filter_bits(others)), others
+
+
 def count_ngrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``gram, n``: how often each n-gram occurs in all texts."""
 
@@ -132,9 +236,31 @@ class KneserNey:
             found[~known] = np.where(seen, level.log_rest[context], 0) + self.log_p(new, length - 1)
         return found
 
-    def log_perplexity(self, text: str) -> float | None:
-        """Nats per byte; none for the empty text."""
-        return -float(self.log_p(ngrams(text)).mean()) if text else None
+
+def read_words(text: str, spelling: KneserNey, known: WordPairs) -> tuple[float, float, np.ndarray, np.ndarray]:
+    """A text's log probability by spelling and with its word pairs, and the pairs still to be looked up with the log probabilities of their spelling."""
+    log_p = spelling.log_p(ngrams(text))
+    words, starts, space = word_codes(text)
+    if not len(words):
+        return float(log_p.sum()), float(log_p.sum()), np.zeros(0, np.int64), np.zeros(0)
+    spelled = np.add.reduceat(np.where(space, 0, log_p), starts) + np.log(1 - PAIR_SHARE)
+    pairs, mixed = word_pairs(words), spelled.copy()
+    found = np.zeros(len(pairs), bool)
+    if len(known.pairs):
+        place, found = _find(known.pairs, pairs)
+        mixed[found] = np.logaddexp(spelled[found], np.log(PAIR_SHARE) + known.log_p[place[found]])
+    open_ = ~found & may_be_among(pairs, known.others) if known.others is not None else np.zeros(len(pairs), bool)
+    return float(log_p.sum()), float(mixed.sum() + log_p[space].sum()), pairs[open_], spelled[open_]
+
+
+def add_rare_pairs(scored: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows with what their rare word pairs add to ``log_p``."""
+    asked = scored.select("row", F.explode(F.arrays_zip("pairs", "spelled")).alias("a")).select(
+        "row", F.col("a.pairs").alias("pair"), "a.spelled"
+    )
+    mixed = F.log1p(F.exp(F.col("log_p") + float(np.log(PAIR_SHARE)) - F.col("spelled")))
+    gains = asked.join(others, "pair").groupBy("row").agg(F.sum(mixed).alias("gain"))
+    return scored.join(gains, "row", "left").withColumn("text_log_p", F.col("text_log_p") + F.coalesce("gain", F.lit(0.0))).drop("gain")
 
 
 def fit(counted: DataFrame) -> KneserNey | None:
@@ -183,34 +309,46 @@ def score_documents(
     than ``max_repeat_percent`` percent of them in repeated windows. The band of
     a language is the median log perplexity of its texts that pass, give or take
     ``band_spreads`` times the distance between their quartiles, taken as
-    ``least_spread`` at least. Copies count once there.
+    ``least_spread`` at least. Copies count once there. ``word_log_perplexity``, which
+    knows the word pairs of all texts, has an upper limit of the same kind, ``word_upper``.
 
     A null text is empty and fails. A null language is a language of its own.
     Repeated rows each get a row. An empty table gives an empty result.
     """
-    model = fit(count_ngrams(docs, text_col))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    frequent, others = split_pairs(known_pairs(count_pairs(docs, text_col)))
+    shared = docs.sparkSession.sparkContext.broadcast((fit(count_ngrams(docs, text_col)), frequent))
     kinds = [f.dataType.simpleString() for f in docs.select(id_col, lang_col).schema]
 
     def score(batch: pa.RecordBatch) -> list:
         rows = texts(batch.column(2))
         counts = zip(*map(count_text, rows))
-        known = shared.value
-        return [batch.column(0), batch.column(1), *map(list, counts), [known and known.log_perplexity(t) for t in rows]]
+        read = [read_words(t, *shared.value) if t else (None, None, [], []) for t in rows]
+        sizes = [len(t.encode("utf-8", "replace")) for t in rows]
+        return [batch.column(0), batch.column(1), *map(list, counts), sizes, *map(list, zip(*read))]
 
     ddl = (
         f"{id_col} {kinds[0]}, {lang_col} {kinds[1]}, n_words long, word_chars long, n_symbols long, "
-        "n_dup_lines long, n_repeat_words long, log_perplexity double"
+        "n_dup_lines long, n_repeat_words long, n_bytes long, spelling_log_p double, text_log_p double, pairs array<long>, spelled array<double>"
     )
-    scored = stored(map_batches(docs.select(id_col, lang_col, text_col), score, ddl), "quality").withColumn(
+    read = map_batches(docs.select(id_col, lang_col, text_col), score, ddl)
+    scored = stored(read.withColumn("row", F.monotonically_increasing_id()), "quality")
+    if others is not None:
+        scored = stored(add_rare_pairs(scored, others), "quality-pairs")
+    scored = scored.withColumn("log_perplexity", -F.col("spelling_log_p") / F.col("n_bytes"))
+    scored = scored.withColumn("word_log_perplexity", -F.col("text_log_p") / F.col("n_bytes"))
+    scored = scored.drop("n_bytes", "spelling_log_p", "text_log_p", "pairs", "spelled", "row").withColumn(
         "base_failed",
         (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
     )
-    passing = scored.where(~F.col("base_failed")).select(F.col(lang_col).alias("band_lang"), "log_perplexity").distinct()
-    quartiles = passing.groupBy("band_lang").agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75]).alias("q"))
-    reach = band_spreads * F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(least_spread))
-    bands = quartiles.select("band_lang", (F.col("q")[1] - reach).alias("lower"), (F.col("q")[1] + reach).alias("upper"))
-    inside = F.col("log_perplexity").between(F.col("lower"), F.col("upper"))
+    measures = ["log_perplexity", "word_log_perplexity"]
+    passing = scored.where(~F.col("base_failed")).select(F.col(lang_col).alias("band_lang"), *measures).distinct()
+    quartiles = passing.groupBy("band_lang").agg(*[F.percentile_approx(m, [0.25, 0.5, 0.75]).alias(m) for m in measures])
+    reach, word_reach = (band_spreads * F.greatest(F.col(m)[2] - F.col(m)[0], F.lit(least_spread)) for m in measures)
+    middle, word_middle = (F.col(m)[1] for m in measures)
+    bands = quartiles.select(
+        "band_lang", (middle - reach).alias("lower"), (middle + reach).alias("upper"), (word_middle + word_reach).alias("word_upper")
+    )
+    inside = F.col("log_perplexity").between(F.col("lower"), F.col("upper")) & (F.col("word_log_perplexity") <= F.col("word_upper"))
     return (
         scored.join(bands, F.col(lang_col).eqNullSafe(F.col("band_lang")), "left")
         .drop("band_lang")

@@ -69,6 +69,26 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert quality.score_documents(df.where("text is null")).first().kept is False
 
 
+@pytest.mark.parametrize("frequent", [4_000_000, 20])
+def test_quality_rejects_words_without_order(spark, monkeypatch, frequent):
+    monkeypatch.setattr(quality, "FREQUENT_PAIRS", frequent)  # with 20, most pairs are looked up by a join
+    rnd = random.Random(8)
+    # Made-up words that begin and end alike, so that only their order tells prose from a shuffled list.
+    words = [f"sta{a}{b}{c}ring" for a in "bcdfglmnpr" for b in "aeiou" for c in "lmnrt"]
+    follow = {w: rnd.sample(words, 5) for w in words}
+
+    def prose(n):
+        said = [rnd.choice(words)]
+        while len(said) < n:
+            said.append(rnd.choice(follow[said[-1]]))
+        return " ".join(said)
+
+    rows = [(i, prose(150), "en", "s", 0) for i in range(200)]
+    rows += [(1000 + i, sentence(rnd, words, 150), "en", "s", 0) for i in range(5)]
+    kept = [r.doc_id for r in quality.score_documents(spark.createDataFrame(rows, DOCS)).where("kept").collect()]
+    assert sorted(kept) == list(range(200))
+
+
 def test_nearest_examples_are_exact():
     rnd = random.Random(4)
     counts = lambda: tuple((t, rnd.randrange(1, 4)) for t in sorted(rnd.sample(range(30), rnd.randrange(5))))
