@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormfare.llm.rows import filter_bits, map_batches, may_be_among, slices, stored, texts
+from stormfare.llm.rows import filter_bits, map_batches, map_groups, may_be_among, slices, stored, texts
 
 ORDER = 4
 BITS = 6
@@ -35,7 +35,11 @@ SYMBOLS = b"#*$%&|<>"
 PAIR_SHARE = 0.3
 # Word pairs that are broadcast, at 12 bytes each.
 FREQUENT_PAIRS = 4_000_000
-COUNTED_BYTES = 16 << 20
+COUNTED_BYTES = 8 << 20
+# Parts into which pairs are dealt by their hash, to be added up one part at a time.
+PART_BITS = 12
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_UNMIX = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 # 1-26 letters, 27 capitals, 28 digits, 29 line ends, 30 other spaces, 31-47 ASCII marks,
 # 48-63 bytes of other characters. 0 stands before the text begins.
@@ -89,46 +93,75 @@ def word_pairs(words: np.ndarray) -> np.ndarray:
     return (before << np.uint64(32) | words).view(np.int64)
 
 
+def pack_counts(keys: np.ndarray, n: np.ndarray, before: np.ndarray) -> bytes:
+    """Sorted keys with their counts, byte by byte of equal rank, which compresses well."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    planes = [np.ascontiguousarray(c.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes() for c in (steps, n, before)]
+    return pa.compress(b"".join(planes), codec="zstd", asbytes=True)
+
+
+def unpack_counts(packed: bytes, size: int) -> list[np.ndarray]:
+    planes = np.frombuffer(pa.decompress(packed, 24 * size, codec="zstd", asbytes=True), np.uint8).reshape(3, 8, size)
+    steps, n, before = (np.ascontiguousarray(p.T).view(np.uint64).ravel() for p in planes)
+    return [np.cumsum(steps, dtype=np.uint64), n, before]
+
+
+def add_up(keys: np.ndarray, n: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key once, sorted, with the sum of its counts and all its bits."""
+    order = np.argsort(keys)
+    keys, starts = np.unique(keys[order], return_index=True)
+    return keys, np.add.reduceat(n[order], starts), np.bitwise_or.reduceat(before[order], starts)
+
+
 def count_pairs(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``pair, n, before``: how often each word pair occurs, and a bit for each kind of word before it.
+    """``pair, n``: how often word pairs occur that stand after different words.
 
-    A pair whose second word is 0 counts all pairs with its first word.
+    A pair whose second word is 0 counts all pairs with its first word, if there
+    are several. Which words stood before is kept as 64 bits, one for each kind.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, COUNTED_BYTES):
-            found, bits = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            found, bits = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
             for text in texts(part.column(0)):
-                pairs = word_pairs(word_codes(text)[0])
+                pairs = word_pairs(word_codes(text)[0]).view(np.uint64)
+                earlier = np.concatenate([np.zeros(1, np.uint64), pairs[:-1]])[: len(pairs)]
                 found.append(pairs)
-                earlier = np.concatenate([np.zeros(1, np.int64), pairs[:-1]])[: len(pairs)]
-                bits.append(np.uint64(1) << (earlier.view(np.uint64) >> np.uint64(32) & np.uint64(63)))
+                bits.append(np.uint64(1) << (earlier >> np.uint64(32) & np.uint64(63)))
             pairs, seen = np.concatenate(found), np.concatenate(bits)
             if not len(pairs):
                 continue
-            order = np.argsort(pairs)
-            pairs, starts, n = np.unique(pairs[order], return_index=True, return_counts=True)
-            firsts, of = np.unique(pairs >> 32 << 32, return_inverse=True)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "pair": np.concatenate([pairs, firsts]),
-                    "n": np.concatenate([n, np.bincount(of, n).astype(np.int64)]),
-                    "before": np.concatenate([np.bitwise_or.reduceat(seen[order], starts).view(np.int64), np.zeros(len(firsts), np.int64)]),
-                }
+            firsts, often = np.unique(pairs >> np.uint64(32) << np.uint64(32), return_counts=True)
+            keys, n, before = add_up(
+                np.concatenate([pairs, firsts]) * _MIX,
+                np.concatenate([np.ones(len(pairs), np.uint64), often.astype(np.uint64)]),
+                np.concatenate([seen, np.zeros(len(firsts), np.uint64)]),
             )
+            parts, starts = np.unique(keys >> np.uint64(64 - PART_BITS), return_index=True)
+            ends = [*starts[1:], len(keys)]
+            packed = [pack_counts(keys[a:b], n[a:b], before[a:b]) for a, b in zip(starts, ends)]
+            yield pa.RecordBatch.from_pydict({"part": parts.astype(np.int64), "size": np.array(ends) - starts, "packed": packed})
+
+    def merge(group: pa.Table) -> list:
+        counts = [unpack_counts(p, s) for p, s in zip(group.column("packed").to_pylist(), group.column("size").to_pylist())]
+        keys, n, before = add_up(*map(np.concatenate, zip(*counts)))
+        pairs = keys * _UNMIX
+        is_total = pairs & np.uint64(0xFFFFFFFF) == 0
+        kept = np.where(is_total, n > 1, np.bitwise_count(before) > 1)
+        return [pairs[kept].view(np.int64), n[kept].astype(np.int64)]
 
-    counted = docs.select(text_col).mapInArrow(count, "pair long, n long, before long")
-    return counted.groupBy("pair").agg(F.sum("n").alias("n"), F.bit_or("before").alias("before"))
+    packed = docs.select(text_col).mapInArrow(count, "part long, size long, packed binary")
+    return map_groups(packed, ["part"], merge, "pair long, n long")
 
 
 def known_pairs(counted: DataFrame) -> DataFrame:
-    """``pair, n, log_p``: pairs that stand after different words, with the second word's probability after the first.
+    """``pair, n, log_p``: counted pairs with the second word's probability after the first.
 
     Copies of a text repeat their pairs after the same words, so that they don't
     make each other likely. The occurrence that is looked up doesn't count.
     """
     is_total = F.expr("pair & 4294967295") == 0
-    rows = stored(counted.where((is_total & (F.col("n") > 1)) | (F.bit_count("before") > 1)), "word-pairs")
+    rows = stored(counted, "word-pairs")
     totals = rows.where(is_total).select(F.shiftright("pair", 32).alias("first"), F.col("n").alias("total"))
     pairs = rows.where(~is_total).withColumn("first", F.shiftright("pair", 32))
     return pairs.join(totals, "first").select("pair", "n", F.log((F.col("n") - 1) / (F.col("total") - 1)).cast("float").alias("log_p"))
