@@ -38,6 +38,7 @@ FREQUENT_PAIRS = 4_000_000
 COUNTED_BYTES = 8 << 20
 # Parts into which pairs are dealt by their hash, to be added up one part at a time.
 PART_BITS = 12
+SEVERAL = 255
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _UNMIX = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -95,47 +96,48 @@ def word_pairs(words: np.ndarray) -> np.ndarray:
 
 def pack_counts(keys: np.ndarray, n: np.ndarray, before: np.ndarray) -> bytes:
     """Sorted keys with their counts, byte by byte of equal rank, which compresses well."""
-    steps = np.diff(keys, prepend=np.uint64(0))
-    planes = [np.ascontiguousarray(c.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes() for c in (steps, n, before)]
-    return pa.compress(b"".join(planes), codec="zstd", asbytes=True)
+    steps = np.diff(keys, prepend=keys[:1] >> np.uint64(64 - PART_BITS) << np.uint64(64 - PART_BITS))
+    planes = [np.ascontiguousarray(c.view(np.uint8).reshape(-1, 8).T).tobytes() for c in (steps, n)]
+    return pa.compress(b"".join([*planes, before.tobytes()]), codec="zstd", asbytes=True)
 
 
-def unpack_counts(packed: bytes, size: int) -> list[np.ndarray]:
-    planes = np.frombuffer(pa.decompress(packed, 24 * size, codec="zstd", asbytes=True), np.uint8).reshape(3, 8, size)
-    steps, n, before = (np.ascontiguousarray(p.T).view(np.uint64).ravel() for p in planes)
-    return [np.cumsum(steps, dtype=np.uint64), n, before]
+def unpack_counts(part: int, packed: bytes, size: int) -> list[np.ndarray]:
+    planes = np.frombuffer(pa.decompress(packed, 17 * size, codec="zstd", asbytes=True), np.uint8).reshape(17, size)
+    steps, n = (np.ascontiguousarray(p.T).view(np.uint64).ravel() for p in (planes[:8], planes[8:16]))
+    return [np.cumsum(steps, dtype=np.uint64) + np.uint64(part << 64 - PART_BITS), n, planes[16]]
 
 
 def add_up(keys: np.ndarray, n: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each key once, sorted, with the sum of its counts and all its bits."""
+    """Each key once, sorted, with the sum of its counts and the kind of word before it, or ``SEVERAL``."""
     order = np.argsort(keys)
     keys, starts = np.unique(keys[order], return_index=True)
-    return keys, np.add.reduceat(n[order], starts), np.bitwise_or.reduceat(before[order], starts)
+    least, most = (f.reduceat(before[order], starts) for f in (np.minimum, np.maximum))
+    return keys, np.add.reduceat(n[order], starts), np.where(least == most, least, np.uint8(SEVERAL))
 
 
 def count_pairs(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``pair, n``: how often word pairs occur that stand after different words.
 
     A pair whose second word is 0 counts all pairs with its first word, if there
-    are several. Which words stood before is kept as 64 bits, one for each kind.
+    are several. Of the word before a pair, a hash below ``SEVERAL`` is kept.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, COUNTED_BYTES):
-            found, bits = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+            found, kinds = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint8)]
             for text in texts(part.column(0)):
                 pairs = word_pairs(word_codes(text)[0]).view(np.uint64)
                 earlier = np.concatenate([np.zeros(1, np.uint64), pairs[:-1]])[: len(pairs)]
                 found.append(pairs)
-                bits.append(np.uint64(1) << (earlier >> np.uint64(32) & np.uint64(63)))
-            pairs, seen = np.concatenate(found), np.concatenate(bits)
+                kinds.append(((earlier >> np.uint64(32)) % np.uint64(SEVERAL)).astype(np.uint8))
+            pairs, seen = np.concatenate(found), np.concatenate(kinds)
             if not len(pairs):
                 continue
             firsts, often = np.unique(pairs >> np.uint64(32) << np.uint64(32), return_counts=True)
             keys, n, before = add_up(
                 np.concatenate([pairs, firsts]) * _MIX,
                 np.concatenate([np.ones(len(pairs), np.uint64), often.astype(np.uint64)]),
-                np.concatenate([seen, np.zeros(len(firsts), np.uint64)]),
+                np.concatenate([seen, np.zeros(len(firsts), np.uint8)]),
             )
             parts, starts = np.unique(keys >> np.uint64(64 - PART_BITS), return_index=True)
             ends = [*starts[1:], len(keys)]
@@ -143,11 +145,11 @@ def count_pairs(docs: DataFrame, text_col: str = "text") -> DataFrame:
             yield pa.RecordBatch.from_pydict({"part": parts.astype(np.int64), "size": np.array(ends) - starts, "packed": packed})
 
     def merge(group: pa.Table) -> list:
-        counts = [unpack_counts(p, s) for p, s in zip(group.column("packed").to_pylist(), group.column("size").to_pylist())]
+        counts = [unpack_counts(*row) for row in zip(*(group.column(c).to_pylist() for c in ("part", "packed", "size")))]
         keys, n, before = add_up(*map(np.concatenate, zip(*counts)))
         pairs = keys * _UNMIX
         is_total = pairs & np.uint64(0xFFFFFFFF) == 0
-        kept = np.where(is_total, n > 1, np.bitwise_count(before) > 1)
+        kept = np.where(is_total, n > 1, before == SEVERAL)
         return [pairs[kept].view(np.int64), n[kept].astype(np.int64)]
 
     packed = docs.select(text_col).mapInArrow(count, "part long, size long, packed binary")
