@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormfare.llm import archives, byte_bpe, licenses, near_vectors, packing, page_text, quality, shingle_join, toxicity
+from stormfare.llm import archives, byte_bpe, licenses, mixing, near_vectors, packing, page_text, quality, shingle_join, toxicity
 from stormfare.session import new_run_folder
 
 
@@ -103,3 +103,9 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return shingle_join.link_documents(table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix in which sources weigh 5, 2, 1, 5, 2, 1 and so on."""
+    mixed = mixing.mix_sources(table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
