@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormfare.llm import archives, byte_bpe, licenses, mixing, near_vectors, packing, page_text, quality, shingle_join, toxicity
+from stormfare.llm import archives, byte_bpe, licenses, mixing, near_vectors, packing, page_text, quality, shingle_join, source_terms, toxicity
 from stormfare.session import new_run_folder
 
 
@@ -109,3 +109,8 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix in which sources weigh 5, 2, 1, 5, 2, 1 and so on."""
     mixed = mixing.mix_sources(table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language diverge, and the terms that stand out in each."""
+    return source_terms.audit_sources(table(spark, data_dir, "documents"))

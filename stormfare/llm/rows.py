@@ -99,20 +99,21 @@ def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], li
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, ddl)
 
 
-FILTER_BITS = 1 << 24
+LEAST_FILTER_BITS, MOST_FILTER_BITS = 1 << 20, 1 << 28
 
 
 def filter_bits(keys: DataFrame) -> np.ndarray:
-    """Whether any key has each remainder by ``FILTER_BITS``: a filter of fixed size, whatever the number of keys."""
-    slots = keys.select(F.pmod(F.col(keys.columns[0]), F.lit(FILTER_BITS)).cast("int").alias("slot"))
+    """Whether any key has each remainder by the number of bits: about 16 bits for each key, 32 MB at most."""
+    size = min(MOST_FILTER_BITS, max(LEAST_FILTER_BITS, 1 << (16 * keys.count()).bit_length()))
+    slots = keys.select(F.pmod(F.col(keys.columns[0]), F.lit(size)).cast("int").alias("slot"))
     words = slots.selectExpr("slot div 32 AS word", "shiftleft(1L, slot % 32) AS bit")
     rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    packed = np.zeros(FILTER_BITS // 32, np.uint32)
+    packed = np.zeros(size // 32, np.uint32)
     packed[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().astype(np.uint32)
     return packed
 
 
 def may_be_among(values: np.ndarray, packed: np.ndarray) -> np.ndarray:
     """False for values that are no key for certain."""
-    slot = np.mod(values, FILTER_BITS)
+    slot = values & (32 * len(packed) - 1)
     return (packed[slot // 32] >> (slot % 32).astype(np.uint32) & 1).astype(bool)
