@@ -10,10 +10,11 @@ import numpy as np
 BLOCK_BYTES = 1 << 20
 _SPACE = re.compile(rb"[ \t\n\r\x0b\x0c]")
 _random = np.random.default_rng(20_240_229)
-# A random number for each byte; capitals share those of small letters, white space has none.
-_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
+# A random number for each byte; white space has none, and capitals share those of small letters unless told apart.
+CASED_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
+CASED_VALUES[[32, 9, 10, 11, 12, 13]] = 0
+_VALUES = CASED_VALUES.copy()
 _VALUES[65:91] = _VALUES[97:123]
-_VALUES[[32, 9, 10, 11, 12, 13]] = 0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,12 +42,12 @@ def _blocks(data: bytes) -> Iterator[bytes]:
         at = end
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each word, A-Z in lower case; words are parted by ASCII white space."""
+def word_hashes(text: str, byte_values: np.ndarray = _VALUES) -> np.ndarray:
+    """A 64-bit hash of each word, A-Z in lower case by default; words are parted by ASCII white space."""
     found = []
     for block in _blocks(text.encode("utf-8", "replace")):
         codes = np.frombuffer(block, np.uint8)
-        values = _VALUES[codes]
+        values = byte_values[codes]
         in_word = values != 0
         starts = np.flatnonzero(in_word[1:] & ~in_word[:-1]) + 1
         if in_word[0]:

@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -46,13 +48,76 @@ def test_counts_of_a_text():
     assert quality.count_text("a a a a") == (4, 4, 0, 0, 4)
 
 
-def test_probabilities_after_each_context_add_up_to_one():
+def test_counts_equal_those_of_a_plain_version():
+    rnd = random.Random(6)
+    for _ in range(300):
+        text = "".join(rnd.choice(["a", "B", "b", "é", "#", " ", " ", "\n", "\t", "a b c"]) for _ in range(rnd.randrange(60)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if line.strip(" \t")]
+        again = sum(line in lines[:i] for i, line in enumerate(lines))
+        assert quality.count_text(text) == (len(words), sum(map(len, words)), text.count("#"), again, len(repeated))
+
+
+def plain_subwords(text):
+    """Words with one space behind them, three folded characters at a time, filled up with 0."""
+    fold = lambda b: (
+        b - 96 if 97 <= b <= 122 else 27 if 65 <= b <= 90 else 28 if 48 <= b <= 57 else 29 if b == 10
+        else 30 if b <= 32 else 31 + b % 17 if b < 128 else 48 + b % 16
+    )
+    pieces = []
+    for word in re.findall(rb"[^ \n]*[ \n]*", text.encode()):
+        codes = [fold(b) for b in word]
+        pieces += [tuple((codes[i : i + 3] + [0, 0])[:3]) for i in range(0, len(codes), 3)]
+    return pieces
+
+
+def plain_kneser_ney(texts):
+    """A function for the probability of a subword after another, by the book."""
+    pairs = Counter(p for t in texts for p in zip([(0, 0, 0), *plain_subwords(t)], plain_subwords(t)))
+    after = Counter(second for _, second in pairs)
+
+    def discount(counts, n):
+        having = [max(1, sum(c == i for c in counts.values())) for i in range(1, 5)]
+        i, y = min(n, 3), having[0] / (having[0] + 2 * having[1])
+        return min(0.95 * i, max(0.05, i - (i + 1) * y * having[i] / having[i - 1])) if n else 0
+
+    total = sum(after.values())
+    left = sum(discount(after, n) for n in after.values()) / total
+    single = lambda piece: (after[piece] - discount(after, after[piece])) / total + left / 64**3
+
+    def probability(first, second):
+        same = [n for (a, _), n in pairs.items() if a == first]
+        if not same:
+            return single(second)
+        n = pairs[first, second]
+        return (n - discount(pairs, n) + sum(discount(pairs, m) for m in same) * single(second)) / sum(same)
+
+    return probability
+
+
+@pytest.mark.parametrize("frequent", [4_000_000, 20])
+def test_perplexity_is_that_of_a_plain_kneser_ney_model(spark, frequent):
+    """With 20 frequent pairs, most are looked up by a join."""
     rnd = random.Random(2)
-    grams, counts = np.unique(quality.ngrams(sentence(rnd, ["the", "rain", "rose", "é!"], 400)), return_counts=True)
-    model = quality.KneserNey(grams, counts)
-    for context in [*(grams[:40] >> 6 << 6), np.uint32(63 << 12)]:
-        following = np.uint32(context) + np.arange(64, dtype=np.uint32)
-        assert np.exp(model.log_p(following)).sum() == pytest.approx(1, abs=1e-4)
+    said = [sentence(rnd, ["The", "rain", "rose", "é!", "evenings", "12", "\n"], 90) for _ in range(12)] + ["x", "zz zz 9 unheard"]
+    df = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(said)], DOCS)
+    probability = plain_kneser_ney(said)
+    for row in quality.score_documents(df, frequent_pairs=frequent).collect():
+        pieces = plain_subwords(said[row.doc_id])
+        log_p = sum(math.log(probability(*p)) for p in zip([(0, 0, 0), *pieces], pieces))
+        letters = sum(len(c.encode()) for c in said[row.doc_id] if c.isalnum())
+        assert row.log_perplexity == pytest.approx(-log_p / letters, rel=1e-9)
+
+
+def test_long_texts_are_read_in_blocks(monkeypatch):
+    text = ("some words\n" * 9 + "x" * 70 + " end").encode()
+    whole = quality.subword_pairs(text)
+    monkeypatch.setattr(quality, "TEXT_BYTES", 33)
+    parts = list(quality.blocks(text))
+    assert b"".join(parts) == text and max(map(len, parts)) <= 33
+    assert sum(len(quality.subword_pairs(p)) for p in parts) == pytest.approx(len(whole), abs=3)
 
 
 def test_quality_keeps_prose_and_rejects_noise(spark):
@@ -70,8 +135,8 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
 
 
 @pytest.mark.parametrize("frequent", [4_000_000, 20])
-def test_quality_rejects_words_without_order(spark, monkeypatch, frequent):
-    monkeypatch.setattr(quality, "FREQUENT_PAIRS", frequent)  # with 20, most pairs are looked up by a join
+def test_quality_rejects_words_without_order(spark, frequent):
+    """With 20 frequent pairs, most are looked up by a join."""
     rnd = random.Random(8)
     # Made-up words that begin and end alike, so that only their order tells prose from a shuffled list.
     words = [f"sta{a}{b}{c}ring" for a in "bcdfglmnpr" for b in "aeiou" for c in "lmnrt"]
@@ -85,7 +150,7 @@ def test_quality_rejects_words_without_order(spark, monkeypatch, frequent):
 
     rows = [(i, prose(150), "en", "s", 0) for i in range(200)]
     rows += [(1000 + i, sentence(rnd, words, 150), "en", "s", 0) for i in range(5)]
-    kept = [r.doc_id for r in quality.score_documents(spark.createDataFrame(rows, DOCS)).where("kept").collect()]
+    kept = [r.doc_id for r in quality.score_documents(spark.createDataFrame(rows, DOCS), frequent_pairs=frequent).where("kept").collect()]
     assert sorted(kept) == list(range(200))
 
 

@@ -218,6 +218,18 @@ def test_remembered_words_encode_as_the_tokenizer_does():
         assert encoder.encode(texts) == [struct.pack(f"<{len(ids)}I", *ids) for ids in want]
 
 
+def fewest_sequences(lengths, size):
+    """A bound that no packing can beat: pieces of more than half a sequence can't share one, and small ones fill what is left."""
+    bounds = []
+    for least in range(size // 2 + 1):
+        alone = [n for n in lengths if n > size - least]
+        large = [n for n in lengths if size / 2 < n <= size - least]
+        small = [n for n in lengths if least <= n <= size / 2]
+        left = len(large) * size - sum(large)
+        bounds.append(len(alone) + len(large) + max(0, -(-(sum(small) - left) // size)))
+    return max(bounds)
+
+
 def test_packing_fills_sequences_without_gaps(spark):
     rnd = random.Random(5)
     docs = [(i, " ".join(["word"] * rnd.randrange(0, 60)), 0) for i in range(300)] + [(300, None, 0), (301, "", 0), (5, "again", 0)]
@@ -232,5 +244,5 @@ def test_packing_fills_sequences_without_gaps(spark):
         assert sequences.get(r.sequence_id, 0) == r.offset
         sequences[r.sequence_id] = r.offset + r.length
     assert max(sequences.values()) <= 32
-    assert len(sequences) <= -(-tokens // 32) + 2
+    assert len(sequences) == fewest_sequences([r.length for r in rows], 32)
     assert packing.pack(packing.cut_documents(df.limit(0))).count() == 0
