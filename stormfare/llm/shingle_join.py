@@ -14,7 +14,8 @@ The join is exact and never compares all pairs:
    their overlap, and a branch is left as soon as what remains of it is too short.
 
 Most links are found where each document meets others once. Only documents that
-are still apart then meet at the other shingles they share.
+are still apart then meet at the other shingles they share, and only after finer
+parities have left out nearly all that don't link: texts are large, parities small.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from stormfare.llm.shingles import mix, shingle_hashes, shingle_set
 SLOTS = 1 << 16
 BLOCK_SETS = 1_000
 STEP = 64
+FINENESS = 8
 
 
 def least_overlap(percent: int, sizes: np.ndarray | int) -> np.ndarray | int:
@@ -64,13 +66,13 @@ def first_shingles(found: np.ndarray, slots: np.ndarray, percent: int) -> np.nda
     return found[order[: len(found) - -(-percent * len(found) // 100) + 1]]
 
 
-def parities(found: np.ndarray) -> bytes:
+def parities(found: np.ndarray, fineness: int = 1) -> bytes:
     """For each hashed part of the set, whether it has an odd number of shingles.
 
-    There is a part or more for each shingle, always a power of two, so that the
-    parities of a larger set can be folded to compare with those of a smaller one.
+    There are ``fineness`` parts or more for each shingle, always a power of two, so that
+    the parities of a larger set can be folded to compare with those of a smaller one.
     """
-    parts = max(64, 1 << (len(found) - 1).bit_length()) if len(found) else 64
+    parts = max(64, fineness << (len(found) - 1).bit_length()) if len(found) else 64
     part = (mix(found + np.uint64(1)) & np.uint64(parts - 1)).astype(np.int64)
     return np.packbits(np.bincount(part, minlength=parts) & 1).tobytes()
 
@@ -81,15 +83,17 @@ def fold(bits: np.ndarray, words: int) -> np.ndarray:
 
 
 def may_link(group: pa.Table, percent: int) -> list:
-    """Members that can link to another one by their sizes and parities."""
+    """Members that can link to one of another component by their sizes and parities."""
+    columns = [group.column(c).to_numpy() for c in ("shingle", "a", "b", "rep", "component")]
+    component = columns[-1]
     size = group.column("size").to_numpy()
     bits = [np.frombuffer(b, np.uint64) for b in group.column("parities").to_pylist()]
     if len(bits) == 2:  # most groups are pairs
         words, both = min(map(len, bits)), int(size.sum())
         apart = int(np.bitwise_count(fold(bits[0], words) ^ fold(bits[1], words)).sum())
-        if apart > both - 2 * least_overlap(percent, both):
+        if component[0] == component[1] or apart > both - 2 * least_overlap(percent, both):
             return []
-        return [group.column(c).to_numpy() for c in ("shingle", "a", "b", "rep")]
+        return columns
     length = np.array([len(b) for b in bits])
     # Linked sets differ too little in size to be more than one doubling apart.
     levels = {}
@@ -107,10 +111,10 @@ def may_link(group: pa.Table, percent: int) -> list:
             members, folded = levels[words]
             both = size[members] + size[i]
             apart = np.bitwise_count(folded ^ fold(bits[i], words)).sum(axis=1)
-            partners = members[(apart <= both - 2 * least_overlap(percent, both)) & (members != i)]
+            partners = members[(apart <= both - 2 * least_overlap(percent, both)) & (component[members] != component[i])]
             if len(partners):
                 near[partners] = near[i] = True
-    return [group.column(c).to_numpy()[near] for c in ("shingle", "a", "b", "rep")]
+    return [c[near] for c in columns]
 
 
 class Node:
@@ -261,12 +265,16 @@ def link_documents(
         members.join(lists, "shingle")
         .select("rep", "shingle", block.alias("own"), other.alias("other"))
         .select("rep", "shingle", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-        .join(sets.select(F.col("id").alias("rep"), "size", "parities"), "rep")
+        .withColumn("component", F.col("rep"))
     )
     place = ["shingle", "a", "b"]
-    near = stored(
-        map_groups(meetings, place, lambda g: may_link(g, percent), "shingle long, a int, b int, rep long"), "near-sets"
-    )
+
+    def near_ones(members: DataFrame, described: DataFrame) -> DataFrame:
+        found = members.select("rep", *place, "component").join(described, "rep")
+        ddl = "shingle long, a int, b int, rep long, component long"
+        return stored(map_groups(found, place, lambda g: may_link(g, percent), ddl), "near-sets")
+
+    near = near_ones(meetings, sets.select(F.col("id").alias("rep"), "size", "parities"))
     wanted = near.select("rep").distinct()
     is_wanted = docs.sparkSession.sparkContext.broadcast(filter_bits(wanted))
 
@@ -280,13 +288,18 @@ def link_documents(
         found = map_groups(members.join(written, "rep"), place, lambda g: link_group(g, width, percent), "node long, near long")
         return stored(found, "set-links")
 
+    def describe_finely(batch: pa.RecordBatch) -> list:
+        sets = [shingle_set(t, width) for t in texts(batch.column(1))]
+        return [batch.column(0), [len(s) for s in sets], [parities(s, FINENESS) for s in sets]]
+
     once = near.groupBy("rep").agg(F.min(F.struct(*place)).alias("place")).select("rep", "place.*", F.col("rep").alias("component"))
     links = link(once)
-    joined = near.join(connected_components(links), F.col("rep") == F.col("node"), "left").select(
+    joined = near.drop("component").join(connected_components(links), F.col("rep") == F.col("node"), "left").select(
         "rep", *place, F.coalesce("component", "rep").alias("component")
     )
     apart = joined.groupBy(*place).agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").drop("x", "y")
-    links = links.union(link(joined.join(apart, place)))
+    fine = stored(map_batches(written, describe_finely, "rep long, size long, parities binary"), "fine-parities")
+    links = links.union(link(near_ones(joined.join(apart, place), fine)))
 
     component = equal.join(connected_components(links), F.col("rep") == F.col("node"), "left").select(
         *keys, F.coalesce("component", "rep").alias("component")
