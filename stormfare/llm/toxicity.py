@@ -38,7 +38,7 @@ def terms_of(text: str) -> set[str]:
     """The text's words, ending in a blank, and their beginnings."""
     found = set()
     for word in set(WORD.findall(text.lower())):
-        found.add(f"{word[:64]} ")
+        found.add(f"{word} ")
         found.update(word[:n] for n in PREFIXES if n < len(word))
     return found
 
