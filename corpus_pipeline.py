@@ -3,6 +3,10 @@
 Documents that fail the quality rules go, then toxic ones, then all but one of
 each group of near-duplicates. What is left is cut and packed into sequences of
 fixed length. Each stage reads what the one before it wrote.
+
+Stages know a document by a digest of its whole row, so that ids may be null or
+repeat. Equal rows share a fate; of equal documents, one stays. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -16,27 +20,44 @@ from stormfare.llm import packing, quality, shingle_join, toxicity
 from stormfare.llm.rows import stored
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ids aren't among the rejected ones, with all their columns."""
-    ids = rejected.select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(ids, F.col("doc_id") == F.col("rejected_id"), "left_anti")
+def with_row_digest(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a digest of their row, and the name of its column."""
+    name = "row_digest"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.xxhash64(*docs.columns)), name
+
+
+def without(marked: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
+    """The documents whose row digests aren't among those in the first column of ``dropped``."""
+    return marked.join(dropped.select(F.col(dropped.columns[0]).alias(row)), row, "left_anti").drop(row)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return without(docs, quality.score_documents(docs).where("not kept"))
+    marked, row = with_row_digest(docs)
+    return without(marked, row, quality.score_documents(marked, id_col=row).where("not kept"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below 0.5, learned from the labelled ones among them."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     index = toxicity.fit(toxicity.labelled_examples(docs, labels))
-    return without(docs, toxicity.score_documents(docs, index).where("score >= 0.5"))
+    marked, row = with_row_digest(docs)
+    return without(marked, row, toxicity.score_documents(marked, index, id_col=row).where("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group that shares 80 % of its five-word shingles."""
-    return without(docs, shingle_join.link_documents(docs, width=5, percent=80).where("component_id != doc_id"))
+    """The document with the smallest id of each group that shares 80 % of its five-word shingles."""
+    marked, row = with_row_digest(docs)
+    linked = shingle_join.link_documents(marked, width=5, percent=80, id_col=row).distinct()
+    rows = marked.groupBy(row).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    groups = stored(linked.join(rows, row), "groups")
+    first = groups.groupBy("component_id").agg(F.min_by(row, F.struct(F.col("id").isNull(), "id", row)).alias("first"))
+    judged = stored(groups.join(first, "component_id").select(row, "copies", (F.col(row) == F.col("first")).alias("stays")), "judged")
+    single = without(marked, row, judged.where("not stays or copies > 1"))
+    repeated = judged.where("stays and copies > 1").select(row)
+    return single.union(marked.join(repeated, row, "left_semi").dropDuplicates([row]).drop(row))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
