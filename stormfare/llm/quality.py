@@ -283,9 +283,9 @@ def count_classes(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         return [np.array([first]), np.array([packed], object)]
 
     counted = docs.select(text_col).mapInArrow(count, "first long, packed binary")
-    total = np.zeros((CLASSES, CLASSES), np.int64)
+    total = np.zeros((CLASSES, CLASSES), np.uint32)
     for row in map_groups(counted, ["first"], merge, "first long, packed binary").toArrow().to_pylist():  # at most 4,096
-        total[row["first"]] = unpack(row["packed"])
+        total[row["first"]] = np.minimum(unpack(row["packed"]), (1 << 32) - 1)
     return total
 
 
@@ -296,11 +296,14 @@ def order_gains(n: np.ndarray) -> np.ndarray:
     """
     single = (n > 0).sum(axis=0) + 1.0
     single /= single.sum()
-    n = np.maximum(n - 1, 0)
-    off = discounts([int((n == i).sum()) for i in (1, 2, 3, 4)])[np.minimum(n, 3)]
-    total = n.sum(axis=1, keepdims=True)
-    rest = np.where(total > 0, off.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1)
-    return np.log((n - off) / np.maximum(total, 1) / single + rest).astype(np.float16)
+    off = discounts([int((n == i + 1).sum()) for i in (1, 2, 3, 4)])
+    gains = np.empty(n.shape, np.float16)
+    for first, row in enumerate(n):  # one at a time, as wide numbers take room
+        row = np.maximum(row.astype(np.int64) - 1, 0)
+        total, given = max(1, row.sum()), off[np.minimum(row, 3)]
+        rest = given.sum() / total if row.any() else 1
+        gains[first] = np.log((row - given) / total / single + rest)
+    return gains
 
 
 def count_text(text: str, words: np.ndarray | None = None) -> tuple[int, int, int, int, int]:

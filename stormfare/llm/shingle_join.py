@@ -13,9 +13,9 @@ The join is exact and never compares all pairs:
 4. The rest meets in prefix trees. Sets that begin alike share the counting of
    their overlap, and a branch is left as soon as what remains of it is too short.
 
-Most links are found where each document meets others once. Only documents that
-are still apart then meet at the other shingles they share, and only after finer
-parities have left out nearly all that don't link: texts are large, parities small.
+Texts are large and parities small. So each document first meets others once; those
+still apart that finer parities leave meet once more, and only what is left then
+meets at all the shingles it shares.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ from stormfare.llm.shingles import mix, shingle_hashes, shingle_set
 SLOTS = 1 << 16
 BLOCK_SETS = 1_000
 STEP = 64
-FINENESS = 8
+FINENESS = 4
+MEETINGS = 3
 
 
 def least_overlap(percent: int, sizes: np.ndarray | int) -> np.ndarray | int:
@@ -237,17 +238,22 @@ def link_documents(
         entries.groupBy("shingle").agg(F.min("key_a").alias("x"), F.max("key_a").alias("y")).where("x < y").select("shingle"),
         "common-shingles",
     )
-    is_common = docs.sparkSession.sparkContext.broadcast(filter_bits(common))
+    filters = docs.sparkSession.sparkContext.broadcast((filter_bits(common), filter_bits(equal.select("rep"))))
 
     def pick(batch: pa.RecordBatch) -> list:
+        """First shingles that others may have too, of documents that may stand for their equals.
+
+        The few that pass by mistake meet nobody, or their own equals.
+        """
+        is_common, is_rep = filters.value
+        batch = batch.filter(pa.array(may_be_among(batch.column(0).to_numpy(), is_rep)))
         first = batch.column(1)
         shingle = first.flatten().to_numpy()
         rep = np.repeat(batch.column(0).to_numpy(), first.value_lengths().to_numpy())
-        here = may_be_among(shingle, is_common.value)
+        here = may_be_among(shingle, is_common)
         return [pa.array(rep[here]), pa.array(shingle[here])]
 
-    picked = map_batches(sets.select("id", "first").where("size > 0"), pick, "rep long, shingle long")
-    members = stored(picked.join(common, "shingle").join(equal.select("rep"), "rep", "left_semi"), "common-members")
+    members = stored(map_batches(sets.select("id", "first").where("size > 0"), pick, "rep long, shingle long"), "common-members")
     # Shingles that the same documents share would show the same again: one of them is enough.
     who = F.pmod(F.xxhash64("rep"), F.lit(1 << 31))
     same = ["n", "who", "least", "most"]
@@ -275,31 +281,36 @@ def link_documents(
         return stored(map_groups(found, place, lambda g: may_link(g, percent), ddl), "near-sets")
 
     near = near_ones(meetings, sets.select(F.col("id").alias("rep"), "size", "parities"))
-    wanted = near.select("rep").distinct()
-    is_wanted = docs.sparkSession.sparkContext.broadcast(filter_bits(wanted))
+    is_wanted = docs.sparkSession.sparkContext.broadcast(filter_bits(stored(near.select("rep").distinct(), "near-documents")))
 
     def read(batch: pa.RecordBatch) -> list:
         here = pa.array(may_be_among(batch.column(0).to_numpy(), is_wanted.value))
         return [column.filter(here) for column in batch.columns]
 
-    written = stored(map_batches(rows, read, "rep long, text string").join(wanted, "rep", "left_semi"), "near-texts")
-
-    def link(members: DataFrame) -> DataFrame:
-        found = map_groups(members.join(written, "rep"), place, lambda g: link_group(g, width, percent), "node long, near long")
-        return stored(found, "set-links")
-
     def describe_finely(batch: pa.RecordBatch) -> list:
         sets = [shingle_set(t, width) for t in texts(batch.column(1))]
         return [batch.column(0), [len(s) for s in sets], [parities(s, FINENESS) for s in sets]]
 
-    once = near.groupBy("rep").agg(F.min(F.struct(*place)).alias("place")).select("rep", "place.*", F.col("rep").alias("component"))
-    links = link(once)
-    joined = near.drop("component").join(connected_components(links), F.col("rep") == F.col("node"), "left").select(
-        "rep", *place, F.coalesce("component", "rep").alias("component")
-    )
-    apart = joined.groupBy(*place).agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").drop("x", "y")
+    written = stored(map_batches(rows, read, "rep long, text string"), "near-texts")
     fine = stored(map_batches(written, describe_finely, "rep long, size long, parities binary"), "fine-parities")
-    links = links.union(link(near_ones(joined.join(apart, place), fine)))
+    links = None
+    for meeting in range(MEETINGS):
+        # Where each document goes with its text: to one place, and in the end to all that are left.
+        going = near
+        if meeting < MEETINGS - 1:
+            going = near.groupBy("rep", "component").agg(F.min(F.struct(*place)).alias("place")).select("rep", "place.*", "component")
+        # Stored, so that Spark knows how small it is and needn't shuffle the texts to join them.
+        found = stored(
+            map_groups(stored(going, "meetings").join(written, "rep"), place, lambda g: link_group(g, width, percent), "node long, near long"),
+            "set-links",
+        )
+        links = found if links is None else links.union(found)
+        if meeting < MEETINGS - 1:
+            joined = near.drop("component").join(connected_components(links), F.col("rep") == F.col("node"), "left").select(
+                "rep", *place, F.coalesce("component", "rep").alias("component")
+            )
+            apart = joined.groupBy(*place).agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").drop("x", "y")
+            near = near_ones(stored(joined.join(apart, place), "apart"), fine)
 
     component = equal.join(connected_components(links), F.col("rep") == F.col("node"), "left").select(
         *keys, F.coalesce("component", "rep").alias("component")
