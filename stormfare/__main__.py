@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+import warnings
 
 from stormfare.plans import jobs, reports, streams
 from stormfare.session import build_session
@@ -52,8 +53,12 @@ def main(argv: list[str] | None = None) -> int:
         )
         result.report.show(truncate=False)
         return 0 if result.passed else 1
-    _job(args.job)(spark, args.data_dir).write.mode("overwrite").parquet(args.out)
-    return 0
+    with warnings.catch_warnings(record=True) as given:
+        warnings.simplefilter("always")
+        _job(args.job)(spark, args.data_dir).write.mode("overwrite").parquet(args.out)
+    for warning in given:
+        print(warning.message, file=sys.stderr)
+    return int(any(issubclass(w.category, jobs.FailedRun) for w in given))
 
 
 if __name__ == "__main__":

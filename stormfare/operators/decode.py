@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from stormfare.schemas import (
 )
 
 
-def decode_messages(envelope: DataFrame, payload: T.StructType) -> DataFrame:
+def decode_messages(envelope: DataFrame, payload: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Parse each message value against a fixed schema and keep its topic position.
 
     Parsing is permissive: unknown fields are ignored; a missing field, a JSON
@@ -29,6 +30,7 @@ def decode_messages(envelope: DataFrame, payload: T.StructType) -> DataFrame:
     one row per message). Catalyst does not push later filters on payload
     fields below a generator, so a validity filter downstream reuses this one
     parse instead of being rewritten into a separate ``from_json`` per field.
+    Columns of the envelope named in ``keep`` are carried along.
     """
     parsed = F.from_json(F.col("value").cast("string"), payload)
     row = F.struct(
@@ -37,9 +39,10 @@ def decode_messages(envelope: DataFrame, payload: T.StructType) -> DataFrame:
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_ts"),
         parsed.alias("_payload"),
+        *keep,
     )
     return envelope.select(F.inline(F.array(row))).select(
-        *KAFKA_COLUMNS, *[F.col("_payload")[f.name].alias(f.name) for f in payload.fields]
+        *KAFKA_COLUMNS, *[F.col("_payload")[f.name].alias(f.name) for f in payload.fields], *keep
     )
 
 

@@ -257,6 +257,37 @@ def _borough_silver() -> str:
   on s.pickup_borough = d.borough and s.pickup_hour = d.obs_hour)"""
 
 
+_VALID = "coalesce(fare_amount > 0, false) and coalesce(passenger_count between 1 and 6, false) and coalesce(trip_distance > 0, false)"
+
+# Silver is built anew from the messages known at each midnight.
+REVENUE_SETTLEMENT = f"""with valid as (select *, cast({iso('pickup_datetime')} as date) as pickup_date from {BT} where {_VALID}),
+    midnights as (select distinct cast(d.pickup_date + cast(k.k + 1 as integer) as date) as midnight
+      from (select distinct pickup_date from valid where pickup_date is not null) d, (select unnest(range(15)) as k) k
+      union select DATE '9999-01-01'),
+    state as (select midnight, pickup_date, total_amount from (
+        select midnight, v.*, row_number() over (partition by midnight, trip_id order by kafka_offset desc, kafka_partition desc) as rn
+        from midnights join valid v on v.kafka_ts < midnight) where rn = 1 and pickup_date is not null),
+    days as (select midnight, pickup_date, count(*) as trips, {total('total_amount')} as revenue from state group by 1, 2),
+    final as (select pickup_date, revenue as final_revenue from days where midnight = DATE '9999-01-01')
+  select pickup_date, cast(midnight - pickup_date - 1 as integer) as days_after, trips, revenue, final_revenue,
+    case when final_revenue <> 0 then revenue / final_revenue end as settled
+  from days left join final using (pickup_date) where midnight - pickup_date between 1 and 15"""
+
+RECONCILED_MESSAGES = f"""with messages as (select distinct kafka_partition, kafka_offset, trip_id, {iso('pickup_datetime')} as pickup_ts,
+      not coalesce(fare_amount > 0, false) as bad_fare, not coalesce(passenger_count between 1 and 6, false) as bad_passengers,
+      not coalesce(trip_distance > 0, false) as bad_distance from {BT}),
+    kept as (select trip_id as kept_id, kafka_partition as at_partition, kafka_offset as at_offset from (
+        select *, row_number() over (partition by trip_id order by kafka_offset desc, kafka_partition desc) as rn
+        from messages where not (bad_fare or bad_passengers or bad_distance)) where rn = 1),
+    judged as (select *, case when bad_fare or bad_passengers or bad_distance then 'rejected'
+        when kafka_partition <> at_partition or kafka_offset <> at_offset then 'superseded'
+        when pickup_ts is null then 'undated' else 'silver' end as outcome
+      from messages left join kept on trip_id is not distinct from kept_id)
+  select kafka_partition, kafka_offset, trip_id, outcome, bad_fare, bad_passengers, bad_distance,
+    case when outcome = 'superseded' then at_partition end as kept_partition,
+    case when outcome = 'superseded' then at_offset end as kept_offset from judged"""
+
+
 def queries() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result is fully stated."""
     s = SILVER_ALL
@@ -385,6 +416,23 @@ def queries() -> dict[str, str]:
     from {bronze_trips('2026-03-16T00:30:00Z', _before(DEFAULT_EVOLUTION_CUT))}
   union all select kafka_partition, kafka_offset, trip_id, congestion_surcharge, ingestion_ts
     from {decoded('trip_messages', TRIP_FIELD_KINDS, DEFAULT_DRAIN_AT, 'not ' + _before(DEFAULT_EVOLUTION_CUT), [('congestion_surcharge', 'double')])}""",
+        "revenue_settlement": REVENUE_SETTLEMENT,
+        "reconcile_trip_messages": RECONCILED_MESSAGES,
+        "zone_demand_by_weather": f"""with trips as (select *, cast(hour(pickup_ts) as integer) as hour_of_day from {s} where is_bad_weather is not null),
+    hours as (select hour_of_day, count(distinct pickup_hour) filter (where not is_bad_weather) as hours_good,
+      count(distinct pickup_hour) filter (where is_bad_weather) as hours_bad from trips group by 1),
+    zones as (select pickup_zone_id, hour_of_day, count(*) filter (where not is_bad_weather) as trips_good,
+      count(*) filter (where is_bad_weather) as trips_bad from trips group by 1, 2),
+    rates as (select pickup_zone_id, hour_of_day, hours_good, hours_bad, trips_good, trips_bad,
+      trips_good / nullif(hours_good, 0) as rate_good, trips_bad / nullif(hours_bad, 0) as rate_bad from zones join hours using (hour_of_day))
+  select *, case when rate_good > 0 then (rate_bad - rate_good) / rate_good end as demand_change from rates""",
+        "zone_weather_sensitivity": f"""select *, fare_uplift - margin as uplift_low, fare_uplift + margin as uplift_high from (
+    select * exclude (v_good, v_bad), fare_bad - fare_good as fare_uplift, (fare_bad - fare_good) / fare_good as fare_uplift_pct,
+      case when trips_good > 1 and trips_bad > 1 then 1.96 * sqrt(v_good / trips_good + v_bad / trips_bad) end as margin
+    from (select pickup_zone_id, count(*) filter (where not is_bad_weather) as trips_good, count(*) filter (where is_bad_weather) as trips_bad,
+        {mean('case when not is_bad_weather then fare_amount end')} as fare_good, {mean('case when is_bad_weather then fare_amount end')} as fare_bad,
+        var_samp(fare_amount) filter (where not is_bad_weather) as v_good, var_samp(fare_amount) filter (where is_bad_weather) as v_bad
+      from {s} where not isnan(fare_amount) group by 1))""".replace("select *, fare_uplift - margin", "select * exclude (margin), fare_uplift - margin"),
         "repair_late_dates": f"select * from {silver(repair_bronze, bronze_weather(DEFAULT_FIRST_DRAIN_AT))}",
     }
     out["zone_running_avg"] = (

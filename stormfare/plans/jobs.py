@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormfare.operators import marts, quality
-from stormfare.operators.decode import decode_trips, decode_weather, with_extra_fields
+from stormfare.operators.decode import decode_messages, decode_trips, decode_weather, stamp_ingestion, with_extra_fields
 from stormfare.operators.history import zone_history
+from stormfare.operators.reconciliation import DROPPED, RECONCILED_COLUMNS, reconcile_messages
 from stormfare.operators.silver import silver_trips, touched_dates
 from stormfare.plans.inputs import DEFAULT_DRAIN_AT, bronze_trips, bronze_weather, silver, trip_topic, weather_topic
-from stormfare.schemas import FCT_TRIP_COLUMNS, SILVER_TRIP_COLUMNS, TRIP_PAYLOAD
+from stormfare.plans.reports import conformed_trip_records
+from stormfare.schemas import FCT_TRIP_COLUMNS, SILVER_TRIP_COLUMNS, TRIP_FIELDS, TRIP_PAYLOAD
 from stormfare.session import new_run_folder, use_utc
 from stormfare.sources.layers import append_table, materialize, overwrite_table, read_layer, replace_dates
-from stormfare.sources.messages import publish, weather_messages
+from stormfare.sources.messages import encode_messages, publish, weather_messages
 from stormfare.sources.topics import read_table
 from stormfare.sources.weather_api import dim_weather, flatten_weather
 from stormfare.streaming.jobs import read_bronze
@@ -94,6 +96,42 @@ def evolving_bronze(
     )
 
 
+def reconciled_messages(spark: SparkSession, data_dir: str, at: str = DEFAULT_DRAIN_AT) -> DataFrame:
+    """Account for every landed trip message and set the dropped ones aside.
+
+    The quarantine table beside the result holds rejected and undated messages with
+    their payload as sent, ready to be repaired and published again.
+    """
+    root = new_run_folder(use_utc(spark), "reconcile")
+    landed = stamp_ingestion(decode_messages(trip_topic(spark, data_dir), TRIP_PAYLOAD, keep=["value"]), at)
+    reconciled = materialize(reconcile_messages(landed), f"{root}/messages")
+    overwrite_table(reconciled.where(F.col("outcome").isin(DROPPED)), f"{root}/quarantine", partition_by="outcome")
+    return reconciled.select(*RECONCILED_COLUMNS)
+
+
+# --- publishing ---------------------------------------------------------------
+
+
+def published_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish conformed trip records on a new stored topic, keyed by trip id; return its messages."""
+    topic = new_run_folder(use_utc(spark), "trip-topic") + "/trip_messages"
+    publish(encode_messages(conformed_trip_records(spark, data_dir), "trip_id", TRIP_FIELDS), topic, "parquet")
+    return read_layer(spark, topic).select(F.col("key").cast("string"), F.col("value").cast("string"))
+
+
+def conformed_and_published_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish conformed trip records on a new stored topic; return the rows that its messages hold."""
+    messages = published_trip_records(spark, data_dir)
+    return messages.select(F.inline(F.array(F.from_json("value", TRIP_PAYLOAD)))).select(*TRIP_FIELDS)
+
+
+def published_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the readings of stored API responses on a new stored topic; return the readings."""
+    topic = new_run_folder(use_utc(spark), "weather-topic")
+    publish_weather(spark, data_dir, f"{topic}/weather_messages", "parquet")
+    return flatten_weather(read_table(spark, data_dir, "weather_responses"))
+
+
 # --- silver -------------------------------------------------------------------
 
 
@@ -249,6 +287,10 @@ def borough_weather_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- refreshes ------------------------------------------------------------------
 
 
+class FailedRun(UserWarning):
+    """A refresh ended with failed checks; what it returns is no success."""
+
+
 def rebuild_gold_if_sound(silver_table: DataFrame, root: str) -> DataFrame:
     """Rebuild the gold tables only if the silver suite passes; return the suite's report.
 
@@ -283,7 +325,7 @@ def fact_table_after_gated_refresh(spark: SparkSession, data_dir: str) -> DataFr
     """The trip fact table as a gated refresh leaves it, with a warning if the gate stayed shut."""
     result = gated_refresh(spark, data_dir)
     if not result.passed:
-        warnings.warn("silver failed its expectations: the gold tables were left as they were", stacklevel=2)
+        warnings.warn("silver failed its expectations: the gold tables were left as they were", FailedRun, stacklevel=2)
     return read_layer(spark, f"{result.root}/gold/fct_trips").select(*FCT_TRIP_COLUMNS)
 
 
@@ -338,7 +380,7 @@ def daily_refresh(
 
 
 def daily_refresh_report(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
-    """Run the daily refresh into new storage and return its check report."""
+    """Run the daily refresh into new storage and return its check report, with a warning if a check failed."""
     result = daily_refresh(
         spark,
         trip_topic(spark, data_dir),
@@ -348,4 +390,6 @@ def daily_refresh_report(spark: SparkSession, data_dir: str, date: str = DEFAULT
         DEFAULT_DRAIN_AT,
         raise_on_failure=False,
     )
+    if not result.passed:
+        warnings.warn(f"the daily refresh of {date} failed its checks", FailedRun, stacklevel=2)
     return result.report

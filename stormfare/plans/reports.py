@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormfare.operators import marts, monitoring, pricing, quality, reports
+from stormfare.operators import demand, marts, monitoring, pricing, quality, reports, settlement
 from stormfare.operators.silver import hourly_weather
 from stormfare.plans.inputs import bronze_trips, bronze_weather, silver, trip_topic
 from stormfare.schemas import TRIP_FIELDS
@@ -196,9 +196,20 @@ def silver_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- weather by borough and published trip records ---------------------------
 
 
-def weather_readings_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored forecast API responses flattened to one reading per hour and response."""
-    return flatten_weather(read_table(use_utc(spark), data_dir, "weather_responses"))
+def revenue_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon the trips and revenue of a pickup date are final."""
+    return settlement.revenue_settlement(bronze_trips(spark, data_dir))
+
+
+def zone_demand_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per hour in good and bad weather per zone and hour of day, quiet hours included."""
+    path = new_run_folder(spark, "zone-demand") + "/hourly_zone_trips"
+    return demand.zone_demand_by_weather(materialize(demand.hourly_zone_trips(silver(spark, data_dir)), path))
+
+
+def zone_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare uplift in bad weather per zone with its confidence interval."""
+    return demand.zone_weather_sensitivity(silver(spark, data_dir))
 
 
 def _borough_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,13 +245,6 @@ def conformed_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_trip_records(records, read_table(spark, data_dir, "zones"))
 
 
-def encoded_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conformed trip records as keyed JSON messages (key = trip id)."""
-    from stormfare.sources.messages import encode_messages
-
-    return encode_messages(conformed_trip_records(spark, data_dir), "trip_id", TRIP_FIELDS)
-
-
 def trip_records_surge_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline question on published trip records: uplift per borough, zone, hour of day.
 

@@ -40,7 +40,11 @@ JOBS = {
     "zone_history": jobs.zone_history_table,
     "missing_weather_hours": reports.hours_without_weather,
     "layer_row_counts": reports.drain_and_silver_counts,
-    "flatten_weather_responses": reports.weather_readings_from_responses,
+    "flatten_weather_responses": jobs.published_weather_readings,
+    "revenue_settlement": reports.revenue_settlement,
+    "reconcile_trip_messages": jobs.reconciled_messages,
+    "zone_demand_by_weather": reports.zone_demand_by_weather,
+    "zone_weather_sensitivity": reports.zone_weather_sensitivity,
     "dim_weather": jobs.borough_weather_table,
     "attach_borough_weather": reports.trips_with_borough_weather,
     "surge_metrics_borough_weather": reports.surge_by_hour_of_day_borough_weather,
@@ -50,7 +54,7 @@ JOBS = {
 # Results that end in a sort keep their order.
 ORDERED = {"trips_per_hour", "trips_per_hour_of_day", "bad_weather_share", "top_zones_by_revenue"}
 # Means of arbitrary doubles (ratios) are plain averages, equal up to rounding.
-PLAIN_AVERAGES = {"uplift_by_borough", "tip_rate_by_daypart", "volume_anomalies"}
+PLAIN_AVERAGES = {"uplift_by_borough", "tip_rate_by_daypart", "volume_anomalies", "zone_weather_sensitivity"}
 
 
 def test_every_reference_query_has_a_job():

@@ -11,7 +11,7 @@ from helpers import envelope, trip
 from stormfare.operators import pricing
 from stormfare.operators.decode import decode_messages
 from stormfare.operators.monitoring import approx_daily_distinct_trips, fare_drift_by_day
-from stormfare.plans import reports
+from stormfare.plans import jobs, reports
 from stormfare.functions.time import iso_instant
 from stormfare.plans.inputs import bronze_trips
 from stormfare.schemas import TRIP_FIELDS, TRIP_PAYLOAD
@@ -36,7 +36,7 @@ def test_distinct_estimate_within_five_percent(spark, small_dir):
 
 def test_encoded_messages_round_trip(spark, small_dir):
     conformed = reports.conformed_trip_records(spark, small_dir)
-    messages = reports.encoded_trip_records(spark, small_dir)
+    messages = jobs.published_trip_records(spark, small_dir)
     n = read_table(spark, small_dir, "trip_records").count()
     assert messages.count() == n
     rows = messages.collect()
