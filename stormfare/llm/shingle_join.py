@@ -311,6 +311,8 @@ def link_documents(
             )
             apart = joined.groupBy(*place).agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").drop("x", "y")
             near = near_ones(stored(joined.join(apart, place), "apart"), fine)
+            if near.isEmpty():
+                break
 
     component = equal.join(connected_components(links), F.col("rep") == F.col("node"), "left").select(
         *keys, F.coalesce("component", "rep").alias("component")
