@@ -30,7 +30,9 @@ def with_row_digest(docs: DataFrame) -> tuple[DataFrame, str]:
 
 def without(marked: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
     """The documents whose row digests aren't among those in the first column of ``dropped``."""
-    return marked.join(dropped.select(F.col(dropped.columns[0]).alias(row)), row, "left_anti").drop(row)
+    # Stored, so that Spark knows how few they are and needn't shuffle the texts.
+    gone = stored(dropped.select(F.col(dropped.columns[0]).alias(row)), "dropped")
+    return marked.join(gone, row, "left_anti").drop(row)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
