@@ -2,11 +2,9 @@
 
 Centres are fitted on a bounded sample; every vector is then assigned to its
 nearest one. Two close vectors can lie on both sides of a border, so a vector
-also visits the cells whose border is near: how near follows from the distance
-that two linked vectors can have. With ``reach`` 1 no link can be missed. The
-default relies on differences pointing anywhere, as they do in many dimensions,
-and visits far fewer cells; a link is found if either vector visits the other's
-cell. In 64 dimensions that finds 99.99 % of the links at a cosine of exactly 0.9.
+also visits the cells whose border is near. At least one of two linked vectors
+is within half their distance of the border between their cells, and a link is
+found if either visits the other's cell, so no link is missed.
 
 Equal vectors are compared once. Within a cell, blocks of vectors are multiplied
 as matrices, and a cell with many vectors is split into pairs of blocks that
@@ -59,16 +57,17 @@ def fit_centres(sample: np.ndarray, cells: int, rounds: int = 12, seed: int = 7)
     return centres
 
 
-def visits(rows: np.ndarray, centres: np.ndarray, cosine: float, reach: float) -> tuple[np.ndarray, np.ndarray]:
+def visits(rows: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's own cell, and which cells it visits, its own included.
 
-    A vector linked to one in another cell is at most ``sqrt(2 - 2 cosine)`` away
-    from it, and so at most that far from the border between the two cells.
+    Linked vectors are at most ``sqrt(2 - 2 cosine)`` apart. If they lie on both
+    sides of a border, their distances from it add up to no more than that, so one
+    of them is within half of it.
     """
     near = rows @ centres.T
     own = near.argmax(axis=1)
     apart = np.sqrt(np.maximum(0, 2 - 2 * (centres @ centres.T)))
-    return own, near.max(axis=1, keepdims=True) - near <= reach * math.sqrt(2 - 2 * cosine) * apart[own] + 1e-12
+    return own, near.max(axis=1, keepdims=True) - near <= math.sqrt(2 - 2 * cosine) / 2 * apart[own] + 1e-12
 
 
 def match_blocks(rows: pa.Table, cosine: float) -> pa.Table:
@@ -111,7 +110,7 @@ def match_blocks(rows: pa.Table, cosine: float) -> pa.Table:
 
 
 def link_vectors(
-    vectors: DataFrame, cosine: float = 0.9, reach: float = 0.25, sample_vectors: int = SAMPLE_VECTORS,
+    vectors: DataFrame, cosine: float = 0.9, sample_vectors: int = SAMPLE_VECTORS,
     id_col: str = "vec_id", vector_col: str = "embedding",
 ) -> DataFrame:
     """One row per vector: ``n_links``, ``component_id`` and ``kept``, true for one vector of each group.
@@ -139,7 +138,7 @@ def link_vectors(
 
     def assign(batch: pa.RecordBatch) -> list:
         vectors = unit(batch.column(0))
-        own, visited = visits(vectors, centres, cosine, reach)
+        own, visited = visits(vectors, centres, cosine)
         cells_of = [np.flatnonzero(v).astype(np.int32) for v in visited]
         return [[v.tobytes() for v in vectors], batch.column(1), batch.column(2), own.astype(np.int32).tolist(), cells_of]
 

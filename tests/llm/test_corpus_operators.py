@@ -239,9 +239,18 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     linked = units @ units.T >= 0.9
     want = groups_of(range(len(rows)), [(int(a), int(b)) for a, b in np.argwhere(linked)])
     count = [int(n) - 1 for n in linked.sum(axis=1)] + [0] * len(odd)
-    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors.link_vectors(df, reach=1.0).collect()}
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors.link_vectors(df).collect()}
     assert got == {i: (count[i], want[i], want[i] == i) for i in range(len(rows))}
-    found = near_vectors.link_vectors(df).agg({"n_links": "sum"}).first()[0]
-    assert found >= 0.97 * sum(count)
     assert near_vectors.link_vectors(df.limit(0)).count() == 0
     assert near_vectors.link_vectors(df.where("embedding is null")).first().kept
+
+
+@pytest.mark.parametrize("directions", [2, 3, 5])
+def test_vectors_of_few_directions_lose_no_link(spark, monkeypatch, directions):
+    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 50)
+    rng = np.random.default_rng(directions)
+    vectors = rng.normal(size=(600, directions)) @ rng.normal(size=(directions, 24))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = dict(enumerate((units @ units.T >= 0.9).sum(axis=1) - 1))
+    assert {r.vec_id: r.n_links for r in near_vectors.link_vectors(df).collect()} == want
