@@ -217,8 +217,13 @@ def scan_text(text: str) -> tuple[int, list[tuple[str, str, int]], float]:
         findings.append(("base" if phrase in BASE_PHRASES else "notice", label, word))
         strictest = max(strictest, restriction(label))
     if tags:
+        at, read, inside = 0, 0, False
         for tag in TAG_IN_TEXT.finditer(text):
-            at = len(text[: tag.start()].encode("utf-8", "replace").translate(_WORDS).split())
+            # Words are counted from tag to tag; one that runs on across the cut counts once.
+            between = text[read : tag.start()].encode("utf-8", "replace").translate(_WORDS)
+            at += len(between.split()) - (inside and between[:1] not in (b"", b" "))
+            inside = between[-1:] not in (b"", b" ")
+            read = tag.start()
             labels, terms = evaluate(read_expression(text, tag.end()))
             findings += [("expression", label, at) for label in sorted(labels)]
             strictest = max(strictest, terms)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -27,9 +27,10 @@ from stormfare.llm.rows import map_batches, texts
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*>)"
-    r"|<[!?/][^>]*>",
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*+>)"
+    r"|<[!?/][^>]*+>"
+    r"|(?P<endless><[a-z!?/][^>]*+\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -134,6 +135,7 @@ def split_blocks(page: str) -> tuple[list[Block], list[Element]]:
     heading = False
     elements = [Element("", 0, "")]
     stack = [0]
+    opened: Counter[str] = Counter()
 
     def flush() -> None:
         nonlocal linked
@@ -145,6 +147,9 @@ def split_blocks(page: str) -> tuple[list[Block], list[Element]]:
         linked = 0
 
     for token in TOKEN.finditer(page):
+        if token["endless"]:
+            # No later tag ends either, so all that is left is text.
+            break
         if token.start() > at:
             parts.append(page[at : token.start()])
             linked += links and token.start() - at
@@ -161,12 +166,15 @@ def split_blocks(page: str) -> tuple[list[Block], list[Element]]:
         flush()
         heading = tag in ("h1", "h2") and not token["close"]
         if token["close"]:
-            place = next((i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].tag == tag), 0)
-            if place:
-                del stack[place:]
+            closed = not opened[tag]
+            while not closed:
+                inner = elements[stack.pop()].tag
+                opened[inner] -= 1
+                closed = inner == tag
         elif tag not in EMPTY and tag not in LEAF_TAGS:
             elements.append(Element(tag, stack[-1], mark_of(tag, token["rest"])))
             stack.append(len(elements) - 1)
+            opened[tag] += 1
     parts.append(page[at:])
     flush()
     for element in reversed(elements[1:]):

@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import struct
+import time
 import zipfile
 import zlib
 
@@ -246,3 +247,31 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert max(sequences.values()) <= 32
     assert len(sequences) == fewest_sequences([r.length for r in rows], 32)
     assert packing.pack(packing.cut_documents(df.limit(0))).count() == 0
+
+
+def test_tags_find_their_word_wherever_the_text_is_cut():
+    rnd = random.Random(11)
+    bits = ["SPDX-License-Identifier: MIT", "spdx-license-identifier:", "x", "é", " ", "-", "\n", "word "]
+    for _ in range(300):
+        text = "SPDX-License-Identifier: MIT\n" + random_text(rnd, bits)
+        words, findings, _ = licenses.scan_text(text)
+        count = lambda part: len("".join(c if c.isalnum() else " " for c in part).split())
+        # The last character before a tag can belong to the tag's first word.
+        starts = [count(text[: m.start()]) for m in licenses.TAG_IN_TEXT.finditer(text) if licenses.read_expression(text, m.end())]
+        assert words == count(text)
+        assert [at for kind, _, at in findings if kind == "expression"] == starts
+
+
+def test_time_grows_with_the_length_of_odd_texts():
+    def seconds(function, text):
+        start = time.process_time()
+        function(text)
+        return time.process_time() - start
+
+    assert seconds(licenses.scan_text, "SPDX-License-Identifier: MIT\n" * 30_000) < 20
+    for page in ("<a " * 300_000, "<a" * 400_000, "<div>" * 100_000 + "</p></div>" * 50_000, "<script " * 100_000):
+        assert seconds(page_text.split_blocks, page) < 20
+
+
+def test_a_tag_that_never_ends_is_text():
+    assert page_text.split_blocks("<p>one</p>two <b three")[0][1].text == "two <b three"
