@@ -4,7 +4,13 @@ Centres are fitted on a bounded sample; every vector is then assigned to its
 nearest one. Two close vectors can lie on both sides of a border, so a vector
 also visits the cells whose border is near. At least one of two linked vectors
 is within half their distance of the border between their cells, and a link is
-found if either visits the other's cell, so no link is missed.
+found if either visits the other's cell. So visiting as far as that misses none.
+
+In many dimensions that would be nearly every cell, though hardly any difference
+between two vectors points straight at a border. How far vectors visit therefore
+follows from the directions in which the table's vectors spread: the full way if
+these are nine or fewer, less if there are more. Then at most 0.3 % of the links
+should be missed (see ``border_reach``).
 
 Equal vectors are compared once. Within a cell, blocks of vectors are multiplied
 as matrices, and a cell with many vectors is split into pairs of blocks that
@@ -57,17 +63,28 @@ def fit_centres(sample: np.ndarray, cells: int, rounds: int = 12, seed: int = 7)
     return centres
 
 
-def visits(rows: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def border_reach(sample: np.ndarray, centres: np.ndarray, deviations: float = 3.0) -> float:
+    """The part of two linked vectors' distance that can point straight at a border, 1 at most.
+
+    Vectors of one cell differ most along the direction in which they spread most.
+    Its share of their whole spread gives the standard deviation of that part.
+    """
+    apart = sample - centres[(sample @ centres.T).argmax(axis=1)]
+    spread = np.linalg.eigvalsh(apart.T @ apart)
+    return min(1.0, deviations * math.sqrt(spread[-1] / spread.sum())) if spread.sum() > 1e-9 else 1.0
+
+
+def visits(rows: np.ndarray, centres: np.ndarray, cosine: float, reach: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's own cell, and which cells it visits, its own included.
 
     Linked vectors are at most ``sqrt(2 - 2 cosine)`` apart. If they lie on both
     sides of a border, their distances from it add up to no more than that, so one
-    of them is within half of it.
+    of them is within half of it. ``reach`` is the part of it that counts.
     """
     near = rows @ centres.T
     own = near.argmax(axis=1)
     apart = np.sqrt(np.maximum(0, 2 - 2 * (centres @ centres.T)))
-    return own, near.max(axis=1, keepdims=True) - near <= math.sqrt(2 - 2 * cosine) / 2 * apart[own] + 1e-12
+    return own, near.max(axis=1, keepdims=True) - near <= reach * math.sqrt(2 - 2 * cosine) / 2 * apart[own] + 1e-12
 
 
 def match_blocks(rows: pa.Table, cosine: float) -> pa.Table:
@@ -134,11 +151,13 @@ def link_vectors(
 
     picked = different.orderBy(F.xxhash64("vector")).limit(sample_vectors).select("vector").toArrow()
     cells = min(MAX_CELLS, -(-count // CELL_VECTORS))
-    centres = fit_centres(unit(picked.column(0).combine_chunks()), cells)
+    sample = unit(picked.column(0).combine_chunks())
+    centres = fit_centres(sample, cells)
+    reach = border_reach(sample, centres)
 
     def assign(batch: pa.RecordBatch) -> list:
         vectors = unit(batch.column(0))
-        own, visited = visits(vectors, centres, cosine)
+        own, visited = visits(vectors, centres, cosine, reach)
         cells_of = [np.flatnonzero(v).astype(np.int32) for v in visited]
         return [[v.tobytes() for v in vectors], batch.column(1), batch.column(2), own.astype(np.int32).tolist(), cells_of]
 
