@@ -117,20 +117,3 @@ def silver_trips(
         trips = latest_trips_on_dates(valid, dates, by_position)
     joined = attach_weather(trips, hourly_weather(bronze_weather))
     return joined.select(*SILVER_TRIP_COLUMNS)
-
-
-def touched_dates(new_rows: DataFrame, silver_table: DataFrame) -> list[str]:
-    """Pickup dates a set of newly landed trip rows can change.
-
-    The parsed pickup date of every new row, valid or not, plus the current
-    silver date of every trip id among the new rows (a NULL id matches a NULL
-    id), so a correction that moves a trip also rebuilds its old date. The
-    result is a list of dates, at most one per calendar day.
-    """
-    own = new_rows.select(F.to_date(iso_instant("pickup_datetime")).alias("d"))
-    ids = new_rows.select("trip_id").distinct()
-    previous = silver_table.join(ids, silver_table["trip_id"].eqNullSafe(ids["trip_id"]), "left_semi").select(
-        F.col("pickup_date").alias("d")
-    )
-    dates = own.unionByName(previous).filter(F.col("d").isNotNull()).distinct()
-    return sorted(r["d"].isoformat() for r in dates.collect())

@@ -288,6 +288,21 @@ RECONCILED_MESSAGES = f"""with messages as (select distinct kafka_partition, kaf
     case when outcome = 'superseded' then at_offset end as kept_offset from judged"""
 
 
+# Trips with the latest reading of their hour, where readings of stored responses count as published after all messages.
+REPLAYED_WEATHER = f"""with readings as (
+    select observation_time, temperature_c, precipitation_mm, wind_speed_kmh, weather_code, ingested_at,
+      0 as published, 0 as response_id, kafka_offset, kafka_partition from {bronze_weather()}
+    union all select observation_time, temperature_c, precipitation_mm, wind_speed_kmh, weather_code, ingested_at,
+      1, response_id, 0, 0 from {_flat()} where borough = 'Manhattan'),
+  ranked as (select *, date_trunc('hour', {iso('observation_time')}) as obs_hour, row_number() over (
+      partition by date_trunc('hour', {iso('observation_time')})
+      order by {iso('ingested_at')} desc nulls last, published desc, response_id desc, kafka_offset desc, kafka_partition desc) as rn
+    from readings)
+  select s.trip_id, s.pickup_date, s.pickup_hour, r.temperature_c, r.precipitation_mm, r.wind_speed_kmh, r.weather_code,
+    (r.precipitation_mm >= 1.0 or r.wind_speed_kmh >= 30) as is_bad_weather
+  from {SILVER_ALL} s left join ranked r on s.pickup_hour = r.obs_hour and r.rn = 1"""
+
+
 def queries() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result is fully stated."""
     s = SILVER_ALL
@@ -417,6 +432,7 @@ def queries() -> dict[str, str]:
   union all select kafka_partition, kafka_offset, trip_id, congestion_surcharge, ingestion_ts
     from {decoded('trip_messages', TRIP_FIELD_KINDS, DEFAULT_DRAIN_AT, 'not ' + _before(DEFAULT_EVOLUTION_CUT), [('congestion_surcharge', 'double')])}""",
         "revenue_settlement": REVENUE_SETTLEMENT,
+        "replay_weather_responses": REPLAYED_WEATHER,
         "reconcile_trip_messages": RECONCILED_MESSAGES,
         "zone_demand_by_weather": f"""with trips as (select *, cast(hour(pickup_ts) as integer) as hour_of_day from {s} where is_bad_weather is not null),
     hours as (select hour_of_day, count(distinct pickup_hour) filter (where not is_bad_weather) as hours_good,

@@ -17,16 +17,17 @@ from stormfare.operators import marts, quality
 from stormfare.operators.decode import decode_messages, decode_trips, decode_weather, stamp_ingestion, with_extra_fields
 from stormfare.operators.history import zone_history
 from stormfare.operators.reconciliation import DROPPED, RECONCILED_COLUMNS, reconcile_messages
-from stormfare.operators.silver import silver_trips, touched_dates
+from stormfare.operators.silver import silver_trips
 from stormfare.plans.inputs import DEFAULT_DRAIN_AT, bronze_trips, bronze_weather, silver, trip_topic, weather_topic
 from stormfare.plans.reports import conformed_trip_records
 from stormfare.schemas import FCT_TRIP_COLUMNS, SILVER_TRIP_COLUMNS, TRIP_FIELDS, TRIP_PAYLOAD
 from stormfare.session import new_run_folder, use_utc
+from stormfare.sources.bronze import read_bronze
 from stormfare.sources.layers import append_table, materialize, overwrite_table, read_layer, replace_dates
 from stormfare.sources.messages import encode_messages, publish, weather_messages
 from stormfare.sources.topics import read_table
 from stormfare.sources.weather_api import dim_weather, flatten_weather
-from stormfare.streaming.jobs import read_bronze
+from stormfare.streaming.upkeep import SilverUpkeep, write_silver
 
 # Pickup date rebuilt by the daily jobs when none is given.
 DEFAULT_DATE = "2026-03-14"
@@ -135,12 +136,6 @@ def published_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- silver -------------------------------------------------------------------
 
 
-def write_silver(df: DataFrame, path: str) -> None:
-    """Write silver trips in full, partitioned by pickup date."""
-    # Rebalancing by date gives each date few files, and large dates several.
-    overwrite_table(df.hint("rebalance", "pickup_date"), path, partition_by="pickup_date")
-
-
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return _read_back(spark, path, SILVER_TRIP_COLUMNS)
 
@@ -172,50 +167,30 @@ def silver_for_date(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE
     return read_silver(spark, path).filter(F.col("pickup_date") == F.to_date(F.lit(date)))
 
 
-def repair_dates(
-    new_rows: DataFrame, bronze_trips_df: DataFrame, bronze_weather_df: DataFrame, silver_path: str
-) -> list[str]:
-    """Rebuild every silver date that newly landed rows touch; return those dates.
-
-    ``bronze_trips_df`` must already hold the new rows. Callable once per
-    streaming micro-batch (from ``foreachBatch``).
-    """
-    spark = new_rows.sparkSession
-    current = read_silver(spark, silver_path)
-    dates = touched_dates(new_rows, current)
-    if dates:
-        rebuilt = silver_trips(bronze_trips_df, bronze_weather_df, date=dates)
-        replace_dates(rebuilt, silver_path, "pickup_date", dates)
-    return dates
-
-
 @dataclass
 class Landed:
-    """Bronze and silver tables after a first drain, and the second drain to come."""
+    """Silver after a first drain, and the second drain to come."""
 
-    bronze: str
-    weather: DataFrame
-    silver: str
+    upkeep: SilverUpkeep
     later: DataFrame
 
 
 def _first_drain(spark: SparkSession, data_dir: str, root: str, cut: str, first_at: str) -> Landed:
     """Build silver from the messages published before ``cut``."""
-    bronze_path, weather_path, silver_path = f"{root}/bronze_trips", f"{root}/bronze_weather", f"{root}/silver_trips"
+    upkeep = SilverUpkeep(spark, f"{root}/bronze_trips", f"{root}/bronze_weather", f"{root}/silver_trips")
     topic = trip_topic(spark, data_dir)
     before = F.col("timestamp") < F.to_timestamp(F.lit(cut))
-    ingest(topic.filter(before), bronze_path, "trips", first_at)
-    ingest(weather_topic(spark, data_dir), weather_path, "weather", first_at)
-    weather = read_bronze(spark, "weather", weather_path)
-    write_silver(silver_trips(read_bronze(spark, "trips", bronze_path), weather), silver_path)
-    return Landed(bronze_path, weather, silver_path, topic.filter(~before))
+    ingest(topic.filter(before), upkeep.bronze_trips, "trips", first_at)
+    ingest(weather_topic(spark, data_dir), upkeep.bronze_weather, "weather", first_at)
+    upkeep.rebuild()
+    return Landed(upkeep, topic.filter(~before))
 
 
 def _second_drain(spark: SparkSession, landed: Landed, at: str) -> None:
     """Land the later messages and repair the silver dates they touch."""
-    ingest(landed.later, landed.bronze, "trips", at)
-    bronze = read_bronze(spark, "trips", landed.bronze)
-    repair_dates(bronze.filter(F.col("ingestion_ts") == F.to_timestamp(F.lit(at))), bronze, landed.weather, landed.silver)
+    bronze = landed.upkeep.bronze_trips
+    ingest(landed.later, bronze, "trips", at)
+    landed.upkeep.take_trips(read_bronze(spark, "trips", bronze).filter(F.col("ingestion_ts") == F.to_timestamp(F.lit(at))))
 
 
 def late_data_repair(
@@ -228,7 +203,7 @@ def late_data_repair(
     """Build silver from a first drain, land a second drain and repair the dates it touches."""
     landed = _first_drain(use_utc(spark), data_dir, new_run_folder(spark, "repair"), cut, first_at)
     _second_drain(spark, landed, second_at)
-    return read_silver(spark, landed.silver)
+    return read_silver(spark, landed.upkeep.silver)
 
 
 # --- gold ---------------------------------------------------------------------
@@ -315,9 +290,9 @@ def gated_refresh(
     """
     root = new_run_folder(use_utc(spark), "gated-refresh")
     landed = _first_drain(spark, data_dir, root, cut, first_at)
-    build_marts(read_silver(spark, landed.silver), f"{root}/gold")
+    build_marts(read_silver(spark, landed.upkeep.silver), f"{root}/gold")
     _second_drain(spark, landed, second_at)
-    report = rebuild_gold_if_sound(read_silver(spark, landed.silver), f"{root}/gold")
+    report = rebuild_gold_if_sound(read_silver(spark, landed.upkeep.silver), f"{root}/gold")
     return RefreshResult(report, report.filter(F.col("failures") > 0).isEmpty(), root)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormfare.plans.inputs import bronze_trips
 from stormfare.schemas import SILVER_TRIP_COLUMNS
 from stormfare.session import new_run_folder, use_utc
+from stormfare.sources.bronze import read_bronze
 from stormfare.sources.layers import read_layer
 from stormfare.sources.topics import stream_topic
 from stormfare.streaming.jobs import (
@@ -20,7 +21,6 @@ from stormfare.streaming.jobs import (
     first_trip_copies,
     keep_silver_current,
     land_messages,
-    read_bronze,
     run_to_completion,
     zone_hour_activity,
 )

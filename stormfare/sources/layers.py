@@ -58,7 +58,7 @@ def read_layer(
     spark: SparkSession,
     path: str,
     fmt: str = "parquet",
-    schema: T.StructType | None = None,
+    schema: T.StructType | str | None = None,
     merge_schema: bool = False,
 ) -> DataFrame:
     """Scan a layer table; ``merge_schema`` unions the schemas of all its files."""
@@ -70,7 +70,7 @@ def read_layer(
     return reader.load(path)
 
 
-def read_if_there(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "parquet") -> DataFrame:
     """The table at ``path`` by its declared schema; no rows if nothing was written there yet."""
     try:
         return read_layer(spark, path, fmt, schema)

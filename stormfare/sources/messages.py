@@ -32,14 +32,14 @@ def publish(messages: DataFrame, topic: str, fmt: str = "kafka", options: dict[s
 
     With ``fmt="kafka"`` (needs the connector) ``options`` hold the broker's
     settings. Otherwise ``topic`` is the path of a stored topic table: messages get
-    the next offsets of its partition 0 and the time of writing.
+    offsets of its partition 0 above all that the topic has, and the time of writing.
     """
     binary = messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
     if fmt == "kafka":
         binary.write.format("kafka").options(**(options or {})).option("topic", topic).save()
         return
     spark = messages.sparkSession
-    last = read_if_there(spark, topic, ENVELOPE, fmt).where("partition = 0").agg(F.max("offset")).first()[0]
+    last = read_if_there(spark, topic, ENVELOPE, fmt).agg(F.max("offset")).first()[0]
     first = 0 if last is None else last + 1
     # Offsets only have to grow; gaps between tasks do no harm.
     offset = F.monotonically_increasing_id() + F.lit(first)

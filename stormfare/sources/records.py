@@ -27,13 +27,28 @@ def with_record_ids(records: DataFrame) -> DataFrame:
     return records.select("*", F.concat(F.lit("rec-"), source, F.lit("-"), F.col("_metadata.row_index")).alias("record_id"))
 
 
+def with_content_ids(records: DataFrame) -> DataFrame:
+    """Rows with ``record_id``: a digest of what they say, and a number that tells equal rows apart.
+
+    A load that is published again, from whatever file, gets the same ids. Equal rows
+    are counted before they are numbered, so that many of them don't meet in one task.
+    """
+    counted = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    content = F.md5(F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}))
+    copy = F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy")
+    return counted.select(*records.columns, content.alias("_content"), copy).select(
+        *records.columns, F.concat_ws("-", F.lit("rec"), "_content", F.col("_copy")).alias("record_id")
+    )
+
+
 def conform_trip_records(records: DataFrame, zones: DataFrame) -> DataFrame:
     """Map record rows onto the 18 trip fields.
 
     Times are read as New York wall clock and written as UTC text; the
     duration is whole minutes, rounded down. Surge is unknown (NULL). Zone
     name and boroughs come from the lookup by exact id; ids missing there give
-    NULL. ``trip_id`` is the row's ``record_id`` (see ``with_record_ids``).
+    NULL. ``trip_id`` is the row's ``record_id`` (see ``with_record_ids`` and
+    ``with_content_ids``).
     """
     lookup = zones.select("zone_id", "zone_name", "borough")
     pu = lookup.select(

@@ -10,18 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from stormfare.functions.time import iso_instant
-from stormfare.operators.decode import decode_trips, decode_weather
-from stormfare.operators.silver import silver_trips, touched_dates
-from stormfare.schemas import ENVELOPE
-from stormfare.sources.layers import append_table, read_if_there, replace_dates
-
-DECODERS = {"trips": decode_trips, "weather": decode_weather}
+from stormfare.operators.decode import decode_trips
+from stormfare.sources.bronze import DECODERS, read_bronze
+from stormfare.sources.layers import append_table
+from stormfare.streaming.ledger import OffsetLedger, spans_of
+from stormfare.streaming.upkeep import SilverUpkeep
 
 
 def run_to_completion(query: StreamingQuery) -> StreamingQuery:
@@ -32,29 +30,26 @@ def run_to_completion(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def read_bronze(spark: SparkSession, kind: str, path: str) -> DataFrame:
-    """A bronze table of ``trips`` or ``weather``; no rows before anything landed."""
-    decoded = DECODERS[kind](spark.createDataFrame([], ENVELOPE))
-    return read_if_there(spark, path, decoded.schema).select(*decoded.columns)
-
-
 def land_batch(batch: DataFrame, kind: str, path: str) -> DataFrame:
     """Append the messages of a micro-batch that haven't landed yet; return all of it, decoded.
 
-    A message is its topic position (partition, offset). Only landed rows within
-    the batch's own offsets are compared, so nothing is remembered between batches,
-    no message is too old to land, and a batch that runs again adds nothing.
+    A message is its topic position (partition, offset). The ledger tells which of
+    the batch's offsets may have landed; bronze is read only for those, and for new
+    offsets not at all. No message is too old to land, and a batch that runs again
+    adds nothing.
     """
     spark = batch.sparkSession
     position = ["kafka_partition", "kafka_offset"]
     decoded = DECODERS[kind](batch, dt.datetime.now(dt.timezone.utc).isoformat()).dropDuplicates(position)
-    # One row for each partition of the topic.
-    spans = batch.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
-    within = F.lit(False)
-    for span in spans:
-        within |= (F.col("kafka_partition") == span["partition"]) & F.col("kafka_offset").between(span["low"], span["high"])
-    landed = read_bronze(spark, kind, path).where(within).select(*position)
-    append_table(decoded.join(landed, position, "left_anti").select(*decoded.columns), path, partition_by="ingestion_date")
+    seen = OffsetLedger(spark, path).enter(spans_of(batch))
+    new = decoded
+    if seen:
+        within = F.lit(False)
+        for span in seen:
+            within |= (F.col("kafka_partition") == span.partition) & F.col("kafka_offset").between(span.low, span.high)
+        landed = read_bronze(spark, kind, path).where(within).select(*position)
+        new = decoded.join(landed, position, "left_anti").select(*decoded.columns)
+    append_table(new, path, partition_by="ingestion_date")
     return decoded
 
 
@@ -165,61 +160,31 @@ def correct_closed_hours(closed: DataFrame, bronze_trips: DataFrame) -> DataFram
     )
 
 
-class SilverMaintainer:
-    """``foreachBatch`` handlers keeping a silver table current as messages arrive.
-
-    Trip batches land in bronze trips, then every pickup date the batch touches is
-    rebuilt, including the old date of a trip whose correction moved it. Weather
-    batches land in bronze weather and rebuild the dates of the hours they report.
-    Copies of a trip rank by topic position, since each micro-batch has its own
-    ingestion time.
-
-    Touched dates come from the batch itself, not from what was new in it, so
-    a micro-batch replayed after a failure repairs the same dates again.
-    """
-
-    def __init__(self, bronze_trips: str, bronze_weather: str, silver: str):
-        self.bronze_trips = bronze_trips
-        self.bronze_weather = bronze_weather
-        self.silver = silver
-
-    def _rebuild(self, spark: SparkSession, dates: list[str]) -> None:
-        if dates:
-            trips, weather = read_bronze(spark, "trips", self.bronze_trips), read_bronze(spark, "weather", self.bronze_weather)
-            replace_dates(silver_trips(trips, weather, date=dates, by_position=True), self.silver, "pickup_date", dates)
-
-    def on_trips(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = land_batch(batch, "trips", self.bronze_trips)
-        current = read_if_there(spark, self.silver, StructType.fromDDL("trip_id string, pickup_date date"))
-        self._rebuild(spark, touched_dates(decoded, current))
-
-    def on_weather(self, batch: DataFrame, epoch_id: int) -> None:
-        decoded = land_batch(batch, "weather", self.bronze_weather)
-        hours = decoded.select(F.to_date(iso_instant("observation_time")).alias("d")).filter(F.col("d").isNotNull())
-        self._rebuild(batch.sparkSession, sorted(r["d"].isoformat() for r in hours.distinct().collect()))
-
-
 def keep_silver_current(
     trip_stream: DataFrame,
     weather_stream: DataFrame,
     root: str,
 ) -> str:
-    """Run both streams to completion, weather first; return the silver path.
+    """Land both streams and keep silver current after each micro-batch, weather first; return the silver path.
+
+    Copies of a trip rank by topic position, since each micro-batch has its own
+    ingestion time.
 
     Each stream has its own checkpoint under ``root``; running again after a
     stop resumes from them and leaves the same final table.
     """
-    maintainer = SilverMaintainer(f"{root}/bronze/trips", f"{root}/bronze/weather", f"{root}/silver/trips")
-    for stream, handler, name in (
-        (weather_stream, maintainer.on_weather, "weather"),
-        (trip_stream, maintainer.on_trips, "trips"),
+    bronze = {kind: f"{root}/bronze/{kind}" for kind in ("trips", "weather")}
+    upkeep = SilverUpkeep(trip_stream.sparkSession, bronze["trips"], bronze["weather"], f"{root}/silver/trips", by_position=True)
+    for stream, kind, take in (
+        (weather_stream, "weather", upkeep.take_weather),
+        (trip_stream, "trips", upkeep.take_trips),
     ):
         query = (
-            stream.writeStream.foreachBatch(handler)
-            .option("checkpointLocation", f"{root}/checkpoints/{name}")
+            # All of the batch is taken in, not only what was new, so that a batch that runs again repairs its dates.
+            stream.writeStream.foreachBatch(lambda batch, _, kind=kind, take=take: take(land_batch(batch, kind, bronze[kind])) and None)
+            .option("checkpointLocation", f"{root}/checkpoints/{kind}")
             .trigger(availableNow=True)
             .start()
         )
         run_to_completion(query)
-    return maintainer.silver
+    return upkeep.silver

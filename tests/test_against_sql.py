@@ -3,7 +3,7 @@
 import pytest
 
 from comparison import compare, duckdb_connection
-from stormfare.plans import duckdb_sql, jobs, reports
+from stormfare.plans import duckdb_sql, jobs, replays, reports
 
 JOBS = {
     "ingest_trip_messages": jobs.ingest_trip_drain,
@@ -42,6 +42,7 @@ JOBS = {
     "layer_row_counts": reports.drain_and_silver_counts,
     "flatten_weather_responses": jobs.published_weather_readings,
     "revenue_settlement": reports.revenue_settlement,
+    "replay_weather_responses": replays.trips_after_weather_replay,
     "reconcile_trip_messages": jobs.reconciled_messages,
     "zone_demand_by_weather": reports.zone_demand_by_weather,
     "zone_weather_sensitivity": reports.zone_weather_sensitivity,
