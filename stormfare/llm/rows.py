@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stormfare.llm.shingles import mix
 from stormfare.session import new_run_folder
 
 
@@ -117,3 +118,43 @@ def may_be_among(values: np.ndarray, packed: np.ndarray) -> np.ndarray:
     """False for values that are no key for certain."""
     slot = values & (32 * len(packed) - 1)
     return (packed[slot // 32] >> (slot % 32).astype(np.uint32) & 1).astype(bool)
+
+
+def scatter(values: np.ndarray, turn: int) -> np.ndarray:
+    """Other numbers for the values in each turn, so that two values seldom share a filter's bit twice."""
+    return mix(values.astype(np.uint64) + np.uint64(turn)).astype(np.int64)
+
+
+def scattered_bits(keys: DataFrame, turn: int) -> np.ndarray:
+    """``filter_bits`` of the scattered keys."""
+    return filter_bits(map_batches(keys, lambda batch: [scatter(batch.column(0).to_numpy(), turn)], "key long"))
+
+
+def member_test(keys: DataFrame, others: DataFrame) -> Callable[[Column], Column]:
+    """A test that tells values of ``keys`` from those of ``others``, which share none.
+
+    It is exact for them and needs no join, so that wide rows stay where they are. Each
+    filter holds those that pass the one before by mistake, which are ever fewer.
+    """
+    context = keys.sparkSession.sparkContext
+    filters = []
+    while not filters or not keys.isEmpty():
+        turn, bits = len(filters), context.broadcast(scattered_bits(keys, turn=len(filters)))
+
+        def passing(batch: pa.RecordBatch) -> list:
+            values = batch.column(0)
+            return [values.filter(pa.array(may_be_among(scatter(values.to_numpy(), turn), bits.value)))]
+
+        filters.append(bits)
+        keys, others = stored(map_batches(others, passing, "key long"), "mistaken"), keys
+
+    @F.arrow_udf("boolean")
+    def test(values: pa.Array) -> pa.Array:
+        numbers = values.to_numpy(zero_copy_only=False)
+        inside, found = np.ones(len(numbers), bool), np.zeros(len(numbers), bool)
+        for turn, bits in enumerate(filters):
+            inside &= may_be_among(scatter(numbers, turn), bits.value)
+            found ^= inside
+        return pa.array(found)
+
+    return test

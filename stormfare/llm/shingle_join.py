@@ -8,14 +8,16 @@ The join is exact and never compares all pairs:
    of the first few shingles of both, so only sets that share such a shingle meet.
    How rare a shingle is comes from a table of counts of fixed size; the order is
    the same everywhere, so its precision matters for speed alone.
-3. Parities of hashed parts bound from below how many shingles two sets don't
-   share. What is too far from all it meets is left out.
+3. A set that meets none of like size is left out. Parities of hashed parts then bound
+   from below how many shingles two sets don't share, and what is too far from all it
+   meets is left out too.
 4. The rest meets in prefix trees. Sets that begin alike share the counting of
    their overlap, and a branch is left as soon as what remains of it is too short.
 
-Texts are large and parities small. So each document first meets others once; those
-still apart that finer parities leave meet once more, and only what is left then
-meets at all the shingles it shares.
+Texts are large and parities small. So each document first meets others once, at a
+shingle that it finds in its own text, as looking it up would shuffle the texts. Those
+still apart that finer parities leave meet once more, and only what is left then meets
+at all the shingles it shares.
 """
 
 from __future__ import annotations
@@ -24,11 +26,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormfare.llm.components import connected_components
-from stormfare.llm.rows import filter_bits, map_batches, map_groups, may_be_among, slices, stored, texts
+from stormfare.llm.rows import filter_bits, map_batches, map_groups, may_be_among, scatter, scattered_bits, slices, stored, texts
 from stormfare.llm.shingles import mix, shingle_hashes, shingle_set
 
 SLOTS = 1 << 16
@@ -231,29 +233,32 @@ def link_documents(
     keys = ["size", "key_a", "key_b"]
     equal = stored(sets.where("size > 0").groupBy(*keys).agg(F.min("id").alias("rep")), "equal-sets")
 
-    # Shingles among the first ones of different sets. Most have only one, and a filter of
-    # fixed size keeps nearly all of those from being shuffled again.
+    # Shingles among the first ones of different sets. Most have only one, and two filters of
+    # fixed size keep nearly all of those from being shuffled again.
     entries = sets.select("key_a", F.explode("first").alias("shingle"))
     common = stored(
         entries.groupBy("shingle").agg(F.min("key_a").alias("x"), F.max("key_a").alias("y")).where("x < y").select("shingle"),
         "common-shingles",
     )
-    filters = docs.sparkSession.sparkContext.broadcast((filter_bits(common), filter_bits(equal.select("rep"))))
+    filters = docs.sparkSession.sparkContext.broadcast((filter_bits(common), scattered_bits(common, 1), filter_bits(equal.select("rep"))))
 
     def pick(batch: pa.RecordBatch) -> list:
         """First shingles that others may have too, of documents that may stand for their equals.
 
         The few that pass by mistake meet nobody, or their own equals.
         """
-        is_common, is_rep = filters.value
+        is_common, is_common_too, is_rep = filters.value
         batch = batch.filter(pa.array(may_be_among(batch.column(0).to_numpy(), is_rep)))
         first = batch.column(1)
         shingle = first.flatten().to_numpy()
-        rep = np.repeat(batch.column(0).to_numpy(), first.value_lengths().to_numpy())
-        here = may_be_among(shingle, is_common)
-        return [pa.array(rep[here]), pa.array(shingle[here])]
+        row = np.repeat(np.arange(len(first)), first.value_lengths().to_numpy())
+        here = np.flatnonzero(may_be_among(shingle, is_common))
+        here = here[may_be_among(scatter(shingle[here], 1), is_common_too)]
+        return [batch.column(0).take(pa.array(row[here])), pa.array(shingle[here]), batch.column(2).take(pa.array(row[here]))]
 
-    members = stored(map_batches(sets.select("id", "first").where("size > 0"), pick, "rep long, shingle long"), "common-members")
+    members = stored(
+        map_batches(sets.select("id", "first", "size").where("size > 0"), pick, "rep long, shingle long, size long"), "common-members"
+    )
     # Shingles that the same documents share would show the same again: one of them is enough.
     who = F.pmod(F.xxhash64("rep"), F.lit(1 << 31))
     same = ["n", "who", "least", "most"]
@@ -267,13 +272,17 @@ def link_documents(
     )
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    place = ["shingle", "a", "b"]
+    in_order = Window.partitionBy(*place).orderBy("size")
+    smaller, larger = F.lag("size").over(in_order), F.lead("size").over(in_order)
     meetings = (
         members.join(lists, "shingle")
-        .select("rep", "shingle", block.alias("own"), other.alias("other"))
-        .select("rep", "shingle", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+        .select("rep", "shingle", "size", block.alias("own"), other.alias("other"))
+        .select("rep", "shingle", "size", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+        .withColumn("alike", (100 * smaller >= percent * F.col("size")) | (100 * F.col("size") >= percent * larger))
+        .where("alike")
         .withColumn("component", F.col("rep"))
     )
-    place = ["shingle", "a", "b"]
 
     def near_ones(members: DataFrame, described: DataFrame) -> DataFrame:
         found = members.select("rep", *place, "component").join(described, "rep")
@@ -281,29 +290,50 @@ def link_documents(
         return stored(map_groups(found, place, lambda g: may_link(g, percent), ddl), "near-sets")
 
     near = near_ones(meetings, sets.select(F.col("id").alias("rep"), "size", "parities"))
-    is_wanted = docs.sparkSession.sparkContext.broadcast(filter_bits(stored(near.select("rep").distinct(), "near-documents")))
+    wanted = stored(near.select("rep").distinct(), "near-documents")
+    places = stored(near.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "near-shingles")
+    slot = F.col("shingle").bitwiseAND(SLOTS - 1).cast("int").alias("slot")
+    crowds = places.groupBy(slot).agg(F.sum("n").alias("n")).toArrow()
+    blocks = np.ones(SLOTS, np.int64)
+    blocks[crowds.column("slot").to_numpy()] = -(-crowds.column("n").to_numpy() // BLOCK_SETS)
+    meeting_places = docs.sparkSession.sparkContext.broadcast(
+        (filter_bits(wanted), scattered_bits(wanted, 1), filter_bits(places), scattered_bits(places.select("shingle"), 1), blocks)
+    )
 
     def read(batch: pa.RecordBatch) -> list:
-        here = pa.array(may_be_among(batch.column(0).to_numpy(), is_wanted.value))
-        return [column.filter(here) for column in batch.columns]
-
-    def describe_finely(batch: pa.RecordBatch) -> list:
-        sets = [shingle_set(t, width) for t in texts(batch.column(1))]
-        return [batch.column(0), [len(s) for s in sets], [parities(s, FINENESS) for s in sets]]
-
-    written = stored(map_batches(rows, read, "rep long, text string"), "near-texts")
-    fine = stored(map_batches(written, describe_finely, "rep long, size long, parities binary"), "fine-parities")
+        """Texts that may link, with finer parities and the smallest shingle where others are met."""
+        is_wanted, is_wanted_too, is_place, is_place_too, blocks = meeting_places.value
+        ids = batch.column(0).to_numpy()
+        batch = batch.filter(pa.array(may_be_among(ids, is_wanted) & may_be_among(scatter(ids, 1), is_wanted_too)))
+        found = []
+        for i, (rep, text) in enumerate(zip(batch.column(0).to_pylist(), texts(batch.column(1)))):
+            own = shingle_set(text, width)
+            first = first_shingles(own, shared.value, percent).astype(np.int64)
+            first = first[may_be_among(first, is_place)]
+            first = first[may_be_among(scatter(first, 1), is_place_too)]
+            if len(first):
+                shingle = int(first.min())
+                block = int(mix(np.array([rep]).astype(np.uint64))[0] % np.uint64(blocks[shingle & (SLOTS - 1)]))
+                found.append((i, shingle, block, len(own), parities(own, FINENESS)))
+        row, *described = zip(*found) if found else [()] * 5
+        row = pa.array(row, pa.int64())
+        return [batch.column(0).take(row), batch.column(1).take(row), *map(list, described)]
+
+    ddl = "rep long, text string, shingle long, block int, size long, parities binary"
+    written = stored(map_batches(rows, read, ddl), "near-texts")
+    fine = written.select("rep", "size", "parities")
     links = None
     for meeting in range(MEETINGS):
         # Where each document goes with its text: to one place, and in the end to all that are left.
-        going = near
-        if meeting < MEETINGS - 1:
-            going = near.groupBy("rep", "component").agg(F.min(F.struct(*place)).alias("place")).select("rep", "place.*", "component")
-        # Stored, so that Spark knows how small it is and needn't shuffle the texts to join them.
-        found = stored(
-            map_groups(stored(going, "meetings").join(written, "rep"), place, lambda g: link_group(g, width, percent), "node long, near long"),
-            "set-links",
-        )
+        if meeting == 0:
+            going, at = written.select("rep", "text", "shingle", "block", F.col("rep").alias("component")), ["shingle", "block"]
+        else:
+            going, at = near, place
+            if meeting < MEETINGS - 1:
+                going = near.groupBy("rep", "component").agg(F.min(F.struct(*place)).alias("place")).select("rep", "place.*", "component")
+            # Stored, so that Spark knows how small it is and needn't shuffle the texts to join them.
+            going = stored(going, "meetings").join(written.select("rep", "text"), "rep")
+        found = stored(map_groups(going, at, lambda g: link_group(g, width, percent), "node long, near long"), "set-links")
         links = found if links is None else links.union(found)
         if meeting < MEETINGS - 1:
             joined = near.drop("component").join(connected_components(links), F.col("rep") == F.col("node"), "left").select(

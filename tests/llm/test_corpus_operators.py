@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stormfare.llm import near_vectors, quality, shingle_join, toxicity
+from stormfare.llm import near_vectors, quality, rows, shingle_join, toxicity
 from stormfare.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -225,6 +225,33 @@ def test_shingle_join_finds_every_link(spark, width, percent, monkeypatch):
     assert shingle_join.link_documents(docs.limit(0)).count() == 0
 
 
+def test_texts_first_meet_without_a_join(spark, monkeypatch):
+    plans = []
+
+    def noted(df, *rest):
+        if "text" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return map_groups(df, *rest)
+
+    map_groups = shingle_join.map_groups
+    monkeypatch.setattr(shingle_join, "map_groups", noted)
+    rnd = random.Random(8)
+    base = [sentence(rnd, [f"w{i}" for i in range(300)], 80) for _ in range(20)]
+    docs = spark.createDataFrame([(i, t + end, "en", "s", 0) for i, (t, end) in enumerate((t, e) for t in base for e in ("", " more"))], DOCS)
+    assert {r.component_id for r in shingle_join.link_documents(docs).collect()} == set(range(0, 40, 2))
+    assert "Join" not in plans[0]
+
+
+def test_member_test_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(rows, "LEAST_FILTER_BITS", 64)
+    monkeypatch.setattr(rows, "MOST_FILTER_BITS", 1 << 12)  # so that many pass by mistake
+    ids = spark.range(-3000, 3000)
+    test = rows.member_test(ids.where("id % 3 = 0"), ids.where("id % 3 != 0"))
+    assert sorted(r.id for r in ids.where(test("id")).collect()) == list(range(-3000, 3000, 3))
+    nobody = rows.member_test(ids.limit(0), ids)
+    assert ids.where(nobody("id")).isEmpty()
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "CELL_VECTORS", 40)
     monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", 30)
