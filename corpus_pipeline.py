@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormfare.llm import packing, quality, shingle_join, toxicity
-from stormfare.llm.rows import stored
+from stormfare.llm.rows import member_test, stored
 
 
 def with_row_digest(docs: DataFrame) -> tuple[DataFrame, str]:
@@ -28,17 +28,22 @@ def with_row_digest(docs: DataFrame) -> tuple[DataFrame, str]:
     return docs.withColumn(name, F.xxhash64(*docs.columns)), name
 
 
-def without(marked: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
-    """The documents whose row digests aren't among those in the first column of ``dropped``."""
-    # Stored, so that Spark knows how few they are and needn't shuffle the texts.
-    gone = stored(dropped.select(F.col(dropped.columns[0]).alias(row)), "dropped")
-    return marked.join(gone, row, "left_anti").drop(row)
+def has(judged: DataFrame, condition: str) -> Callable[[str], Column]:
+    """Whether a row digest, the first column of ``judged``, meets the condition there in any row.
+
+    Found without a join, so that texts needn't be shuffled however many digests there are.
+    """
+    digest = F.col(judged.columns[0])
+    meets = stored(judged.where(condition).select(digest).distinct(), "meeting")
+    others = stored(judged.select(digest).join(meets, judged.columns[0], "left_anti"), "not-meeting")
+    return member_test(meets, others)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     marked, row = with_row_digest(docs)
-    return without(marked, row, quality.score_documents(marked, id_col=row).where("not kept"))
+    judged = stored(quality.score_documents(marked, id_col=row).select(row, "kept"), "quality-verdicts")
+    return marked.where(~has(judged, "not kept")(row)).drop(row)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,7 +51,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     index = toxicity.fit(toxicity.labelled_examples(docs, labels))
     marked, row = with_row_digest(docs)
-    return without(marked, row, toxicity.score_documents(marked, index, id_col=row).where("score >= 0.5"))
+    judged = stored(toxicity.score_documents(marked, index, id_col=row).select(row, "score"), "toxicity-scores")
+    return marked.where(~has(judged, "score >= 0.5")(row)).drop(row)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,9 +63,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     groups = stored(linked.join(rows, row), "groups")
     first = groups.groupBy("component_id").agg(F.min_by(row, F.struct(F.col("id").isNull(), "id", row)).alias("first"))
     judged = stored(groups.join(first, "component_id").select(row, "copies", (F.col(row) == F.col("first")).alias("stays")), "judged")
-    single = without(marked, row, judged.where("not stays or copies > 1"))
-    repeated = judged.where("stays and copies > 1").select(row)
-    return single.union(marked.join(repeated, row, "left_semi").dropDuplicates([row]).drop(row))
+    single = marked.where(has(judged, "stays and copies = 1")(row))
+    repeated = marked.where(has(judged, "stays and copies > 1")(row)).dropDuplicates([row])
+    return single.union(repeated).drop(row)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -41,6 +41,22 @@ def test_odd_rows(spark, folder):
     assert sorted(kept, key=lambda i: (i is None, i)) == sorted([*range(60), 7]) + [None]
 
 
+def test_dropping_documents_shuffles_no_texts(spark, folder):
+    """Also where those to drop are too many to broadcast."""
+    rnd = random.Random(3)
+    rows = [(i, " ".join(rnd.choice("river soft tend moon rusk lull".split()) for _ in range(120 if i % 2 else 9)), "en", "s", 0) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for stage in (corpus_pipeline.keep_good, corpus_pipeline.drop_toxic):
+            assert "Exchange" not in stage(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_no_documents(spark, folder):
     for name, schema in (("documents", "doc_id long, text string, lang string, source string, n_chars long"), ("labels", "doc_id long, quality int, toxic int")):
         spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
