@@ -18,7 +18,7 @@ import string
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stormfare.llm.rows import map_batches, stored, texts
+from stormfare.llm.rows import map_arrow, map_batches, stored, texts
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -119,10 +119,19 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@cache
-def encoder(path: str | None) -> WordEncoder:
-    """The encoder of a tokenizer file, by default the one in the folder TOKENIZER_DIR names."""
-    return WordEncoder(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+class SharedEncoder:
+    """The encoder of a tokenizer file, by default the one in the folder TOKENIZER_DIR names.
+
+    It is broadcast without its words. Each Python worker loads it once, and drops it with
+    the words it remembers when it goes on to other work.
+    """
+
+    def __init__(self, path: str | None):
+        self.path = path
+
+    @cached_property
+    def encoder(self) -> WordEncoder:
+        return WordEncoder(self.path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 def cut_documents(
@@ -138,10 +147,11 @@ def cut_documents(
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     size = 4 * sequence_tokens
     end = END_ID.to_bytes(4, "little")
+    shared = docs.sparkSession.sparkContext.broadcast(SharedEncoder(tokenizer_path))
 
     def cut(batch: pa.RecordBatch) -> list:
         rows = []
-        for key, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer_path).encode(texts(batch.column(1)))):
+        for key, ids in zip(batch.column(0).to_pylist(), shared.value.encoder.encode(texts(batch.column(1)))):
             ids += end
             for piece, at in enumerate(range(0, len(ids), size)):
                 own = ids[at : at + size]
@@ -208,4 +218,4 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_pieces
         yield from rows.to_batches(max_chunksize=10_000)
 
     schema = kept.schema.add("sequence_id", "long").add("offset", "long")
-    return kept.repartition(groups, key).mapInArrow(place, schema)
+    return map_arrow(kept.repartition(groups, key), place, schema)

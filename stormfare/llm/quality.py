@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormfare.llm.rows import filter_bits, map_batches, map_groups, may_be_among, slices, stored, texts
+from stormfare.llm.rows import filter_bits, map_arrow, map_batches, map_groups, may_be_among, slices, stored, texts
 from stormfare.llm.shingles import CASED_VALUES, mix, word_hashes
 
 BITS = 6
@@ -148,7 +148,7 @@ def count_pairs(docs: DataFrame, text_col: str = "text") -> DataFrame:
         keys, n = add_up(*map(np.concatenate, zip(*counts)))
         return [(keys * _UNMIX & _MASK).astype(np.int64), n.astype(np.int64)]
 
-    packed = docs.select(text_col).mapInArrow(count, "part long, size long, packed binary")
+    packed = map_arrow(docs.select(text_col), count, "part long, size long, packed binary")
     return map_groups(packed, ["part"], merge_range, "pair long, n long")
 
 
@@ -282,7 +282,7 @@ def count_classes(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         first, packed = pack(group.column("first")[0].as_py(), sum(map(unpack, group.column("packed").to_pylist())))
         return [np.array([first]), np.array([packed], object)]
 
-    counted = docs.select(text_col).mapInArrow(count, "first long, packed binary")
+    counted = map_arrow(docs.select(text_col), count, "first long, packed binary")
     total = np.zeros((CLASSES, CLASSES), np.uint32)
     for row in map_groups(counted, ["first"], merge, "first long, packed binary").toArrow().to_pylist():  # at most 4,096
         total[row["first"]] = np.minimum(unpack(row["packed"]), (1 << 32) - 1)

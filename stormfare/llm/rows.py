@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -27,6 +29,25 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(start, step)
 
 
+def return_freed_memory() -> None:
+    """Give the system back what Arrow and the C library keep of freed memory, where they can."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+
+def map_arrow(df: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` that returns freed memory after each task, as Python workers stay for later stages."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        return_freed_memory()
+
+    return df.mapInArrow(run, schema)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], list], ddl: str) -> DataFrame:
     """Apply ``function`` to slices of the rows; it returns the columns named in ``ddl``, in order."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
@@ -41,7 +62,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], list], ddl:
             columns = function(part)
             yield pa.RecordBatch.from_arrays([column(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    return df.mapInArrow(run, ddl)
+    return map_arrow(df, run, ddl)
 
 
 def texts(column: pa.Array) -> list[str]:
@@ -97,7 +118,7 @@ def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], li
         if held:
             yield from apply(True)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, ddl)
+    return map_arrow(df.repartition(*keys).sortWithinPartitions(*keys), run, ddl)
 
 
 LEAST_FILTER_BITS, MOST_FILTER_BITS = 1 << 20, 1 << 28

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormfare.llm.components import connected_components
-from stormfare.llm.rows import filter_bits, map_batches, map_groups, may_be_among, scatter, scattered_bits, slices, stored, texts
+from stormfare.llm.rows import filter_bits, map_arrow, map_batches, map_groups, may_be_among, scatter, scattered_bits, slices, stored, texts
 from stormfare.llm.shingles import mix, shingle_hashes, shingle_set
 
 SLOTS = 1 << 16
@@ -56,7 +56,7 @@ def count_slots(docs: DataFrame, text_col: str, width: int) -> np.ndarray:
         slot = np.flatnonzero(found)
         yield pa.RecordBatch.from_pydict({"slot": slot.astype(np.int32), "n": found[slot]})
 
-    counted = docs.select(text_col).mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counted = map_arrow(docs.select(text_col), count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(SLOTS, np.int64)
     totals[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
     return totals

@@ -17,8 +17,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormfare.llm.rows import map_batches, slices, stored, texts
+from stormfare.llm.rows import map_arrow, map_batches, slices, stored, texts
 
 MAX_EXAMPLES = 10_000
 WORD = re.compile(r"\w+")
@@ -55,7 +55,7 @@ def count_terms(examples: DataFrame, among: set[str] | None = None) -> dict[str,
                 found.update(terms if wanted.value is None else terms & wanted.value)
             yield pa.RecordBatch.from_pydict({"term": list(found), "n": list(found.values())}, pa.schema([("term", pa.string()), ("n", pa.int64())]))
 
-    counted = examples.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counted = map_arrow(examples.select("text"), count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
     rows = counted.where("n >= 5" if among is None else "true").toArrow().to_pydict()
     return dict(zip(rows["term"], rows["n"]))
 
@@ -156,8 +156,15 @@ class NearestExamples:
             best = sorted(best + near)[: self.neighbours]
         return [(-cosine, place) for cosine, place in best]
 
-    @lru_cache(maxsize=50_000)
-    def judge(self, counts: Counts) -> tuple[float, list[dict]]:
+    @cached_property
+    def judge(self) -> Callable[[Counts], tuple[float, list[dict]]]:
+        """``judge_anew`` that remembers recent answers, for as long as this index is in use."""
+        return lru_cache(maxsize=50_000)(self.judge_anew)
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name != "judge"}
+
+    def judge_anew(self, counts: Counts) -> tuple[float, list[dict]]:
         """Score from 0 to 1 and the examples it rests on. Votes count by cosine, the base rate as half a vote."""
         near = self.nearest(counts)
         if not near:

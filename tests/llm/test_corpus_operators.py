@@ -1,5 +1,6 @@
 """Operators that look at all rows together: quality, toxicity and near-duplicates."""
 
+import gc
 import math
 import random
 import re
@@ -7,9 +8,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from stormfare.llm import near_vectors, quality, rows, shingle_join, toxicity
+from stormfare.llm import near_vectors, packing, quality, rows, shingle_join, toxicity
 from stormfare.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -281,3 +283,19 @@ def test_vectors_of_few_directions_lose_no_link(spark, monkeypatch, directions):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     want = dict(enumerate((units @ units.T >= 0.9).sum(axis=1) - 1))
     assert {r.vec_id: r.n_links for r in near_vectors.link_vectors(df).collect()} == want
+
+
+def test_workers_drop_what_finished_operators_remember(spark):
+    """Python workers stay for later stages, which need the memory."""
+    docs = spark.createDataFrame([(i, f"some words {i}") for i in range(32)], "doc_id long, text string").repartition(16)
+    index = toxicity.NearestExamples(("bad",), [1, 2], [((0, 1),), ()], [1, 0])
+    assert packing.cut_documents(docs).count() == toxicity.score_documents(docs, index).count() == 32
+
+    def remembered(batches):
+        for _ in batches:
+            names = [type(o).__name__ for o in gc.get_objects()]
+            yield pa.RecordBatch.from_pydict({"n": [sum(names.count(n) for n in ("WordEncoder", "NearestExamples"))]})
+
+    look = lambda: spark.range(0, 64, 1, 64).mapInArrow(remembered, "n long").agg({"n": "sum"}).first()[0]
+    look()  # workers drop things when their next task begins
+    assert look() == 0
