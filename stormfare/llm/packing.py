@@ -35,6 +35,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 GROUP_PIECES = 200_000
 KNOWN_WORDS = 300_000
+# New words encoded at once, as the tokenizer's answers are far larger than the ids.
+NEW_WORDS = 2_000
 _MARKS = string.punctuation.encode()
 
 
@@ -63,7 +65,7 @@ class WordEncoder:
     def encode(self, rows: list[str]) -> list[bytes]:
         if len(self._known) > self._most:
             self._known = {}
-        if len(self._pieces) > self._most:
+        if len(self._pieces) > self._most // 4:  # the words in use hold their ids already
             self._pieces = {}
         split = [text.encode("utf-8", "replace").split() for text in rows]
         ids_of = [list(map(self._known.get, words)) for words in split]
@@ -88,7 +90,9 @@ class WordEncoder:
                 found[word] = self._piece(letters.lower()) + self._piece(word[len(letters) :])
             else:
                 others.append((word, word.decode("utf-8")))
-        return found | self._learn_others(others)
+        for start in range(0, len(others), NEW_WORDS):
+            found |= self._learn_others(others[start : start + NEW_WORDS])
+        return found
 
     def _piece(self, piece: bytes) -> bytes:
         ids = self._pieces.get(piece)

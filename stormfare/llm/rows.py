@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stormfare.llm.shingles import mix
-from stormfare.session import new_run_folder
+from stormfare.session import bound_batches, new_run_folder
 
 
 # Bytes of a slice, so that Python objects made from long texts stay few.
@@ -39,7 +39,11 @@ def return_freed_memory() -> None:
 
 
 def map_arrow(df: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` that returns freed memory after each task, as Python workers stay for later stages."""
+    """``mapInArrow`` over batches of bounded size.
+
+    Tasks return freed memory when they end, as Python workers stay for later stages.
+    """
+    bound_batches(df.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)

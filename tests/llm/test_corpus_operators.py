@@ -299,3 +299,11 @@ def test_workers_drop_what_finished_operators_remember(spark):
     look = lambda: spark.range(0, 64, 1, 64).mapInArrow(remembered, "n long").agg({"n": "sum"}).first()[0]
     look()  # workers drop things when their next task begins
     assert look() == 0
+
+
+def test_batches_of_long_texts_stay_small(spark):
+    """However many rows of them a task reads."""
+    docs = spark.range(0, 300, 1, 1).selectExpr("id", "repeat('long text ', 10000) AS text")
+    size = lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches)
+    sizes = [r.size for r in rows.map_arrow(docs, size, "size long").collect()]
+    assert sum(sizes) > 300 * 100_000 and max(sizes) < 5_000_000
